@@ -2,7 +2,7 @@ WITH best AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY video_captured_at, video_id
                                  ORDER BY video_views DESC, video_likes DESC NULLS LAST, video_title,
-                                          channel_id, video_category_id, video_comments, video_duration) AS rn
+                                          channel_id NULLS FIRST, video_category_id NULLS FIRST, video_comments NULLS FIRST, video_duration NULLS FIRST) AS rn
     FROM daily_top_videos) WHERE rn = 1)
 SELECT b.video_captured_at, b.video_id,
        CAST(row_number() OVER (PARTITION BY b.video_captured_at ORDER BY b.video_views DESC, b.video_id) AS INTEGER) AS views_rank,
