@@ -3,9 +3,11 @@
 For the given landed days (default: every capture day of the region's chart
 responses) it writes valid video rows, then reads them back to learn which
 channels charted, resolves the tracked channels day by day, and writes
-their valid snapshots. Rejected items go to quarantine tables. Every write
-replaces whole days, so running the load again over the same days leaves
-the store as after one run.
+their valid snapshots. Rejected items go to quarantine tables. A load replaces the rows an earlier
+load of the same days wrote and keeps every other stored row, so running it
+again over the same days leaves the store as after one run. Reloading a day
+also means reloading the landed days after it, whose tracked channels
+depend on it; the streaming load does that.
 """
 
 from __future__ import annotations
@@ -51,28 +53,32 @@ def daily_ingest(store: SnapshotStore, chart: DataFrame, channel: DataFrame,
     candidates = flatten_chart_items(chart_items(chart_fetches(chart.where(in_days), region)))
     valid = candidates.where(F.size("reasons") == 0).select(*VIDEO_COLUMNS)
     rejected = candidates.where(F.size("reasons") > 0)
-    store.write(valid, VIDEOS, REPLACE_DAY, schemas.VIDEO_CLUSTERING)
+    store.load_days(valid, VIDEOS, days, schemas.VIDEO_CLUSTERING)
     store.write(rejected, CHART_REJECTS, REPLACE_DAY)
 
-    # Tracking reads the videos just written; the channel history excludes
-    # the days being loaded, so a rerun sees what the first run saw.
-    written = store.read(VIDEOS).where(F.col(schemas.VIDEO_DAY).isin(days))
-    history = store.read(CHANNELS).where(~F.col(schemas.CHANNEL_DAY).isin(days))
+    # Tracking reads the videos just written. The channel history leaves out
+    # the rows an earlier load wrote for these days, so a rerun sees what the
+    # first run saw.
+    written = store.loaded(VIDEOS).where(F.col(schemas.VIDEO_DAY).isin(days))
+    reloaded = store.loaded(CHANNELS).where(F.col(schemas.CHANNEL_DAY).isin(days))
+    history = store.stage(store.read(CHANNELS).exceptAll(reloaded).select("channel_id").distinct(),
+                          "tracked-history")
     charted = written.select(F.lit(region).alias("region"),
                              F.col(schemas.VIDEO_DAY).alias("capture_date"), "channel_id")
     tracking = resolve_tracking(history, chart.where(in_days), channel, region, days,
                                 charting=charted.select("capture_date", "channel_id").distinct())
     snapshots = tracking.tracked_responses.where(F.col("_valid")).select(*CHANNEL_COLUMNS)
     channel_rejects = tracking.tracked_responses.where(~F.col("_valid"))
-    store.write(snapshots, CHANNELS, REPLACE_DAY)
+    store.load_days(snapshots, CHANNELS, days)
     store.write(channel_rejects, CHANNEL_REJECTS, REPLACE_DAY)
 
     asked = channel.select("capture_date", F.col("requested_id").alias("channel_id"))
     missing = tracking.tracked.join(asked, ["capture_date", "channel_id"], "left_anti")
     parts = [
-        _counts(store.read(VIDEOS).where(F.col(schemas.VIDEO_DAY).isin(days)), schemas.VIDEO_DAY, "videos_written"),
+        _counts(written, schemas.VIDEO_DAY, "videos_written"),
         _counts(store.read(CHART_REJECTS).where(in_days), "capture_date", "videos_rejected"),
-        _counts(store.read(CHANNELS).where(F.col(schemas.CHANNEL_DAY).isin(days)), schemas.CHANNEL_DAY, "channels_written"),
+        _counts(store.loaded(CHANNELS).where(F.col(schemas.CHANNEL_DAY).isin(days)),
+                schemas.CHANNEL_DAY, "channels_written"),
         _counts(store.read(CHANNEL_REJECTS).where(in_days), "capture_date", "channels_rejected"),
         _counts(missing, "capture_date", "channels_missing"),
     ]

@@ -9,6 +9,7 @@ lost executor's task is retried without leaving partial files behind.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,65 @@ class SnapshotStore:
         else:
             raise ValueError(f"unknown write mode {mode!r}")
 
+    def load_days(self, rows: DataFrame, name: str, days: Sequence,
+                  cluster_by: Sequence[str] = ()) -> None:
+        """Write a load's rows for ``days`` so that the table holds its earlier
+        rows plus exactly the rows of the latest load of each day.
+
+        A ledger table keeps each day's loaded rows (with one marker row per
+        day, so an empty load still replaces the day's ledger). A rerun takes
+        the day's current rows minus the previous load (a multiset
+        difference), adds the new rows, stages the result and only then
+        overwrites those day partitions, so nothing is overwritten while it
+        is being read.
+        """
+        schema, day = self._schemas[name]
+        names = schema.fieldNames()
+        ledger, ledger_schema = self._ledger(name)
+        in_days = F.col(day).isin(list(days))
+        new = self.stage(rows.select(*names).where(in_days), f"{name}-new", schema, day)
+        current = self.read(name).where(in_days)
+        previous = self.loaded(name).where(in_days)
+        content = current.exceptAll(previous).unionByName(new)
+        if cluster_by:
+            content = content.sortWithinPartitions(day, *cluster_by)
+        staged = self.stage(content, f"{name}-content", schema, day)
+        self.write(staged, name, REPLACE_DAY, cluster_by)
+        markers = self.spark.createDataFrame([(d,) for d in days], f"{day} date").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != day],
+            F.col(day), F.lit(True).alias("_marker"))
+        entries = new.withColumn("_marker", F.lit(False)).unionByName(markers.select(*ledger_schema.fieldNames()))
+        self.write(entries, ledger, REPLACE_DAY)
+
+    def stage(self, df: DataFrame, label: str, schema: T.StructType | None = None,
+              day: str | None = None) -> DataFrame:
+        """Write ``df`` to a fresh folder under the store and read it back.
+
+        The result no longer depends on the tables it came from, so those
+        tables can be overwritten afterwards; it also cuts long lineage.
+        """
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("overwrite")
+        if day:
+            writer = writer.partitionBy(day)
+        writer.parquet(path)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        back = reader.parquet(path)
+        return back.select(*schema.fieldNames()) if schema is not None else back
+
+    def _ledger(self, name: str) -> tuple[str, T.StructType]:
+        schema, day = self._schemas[name]
+        ledger = f"_loaded_{name}"
+        ledger_schema = T.StructType(schema.fields + [T.StructField("_marker", T.BooleanType())])
+        self.ensure(ledger, ledger_schema, day)
+        return ledger, ledger_schema
+
+    def loaded(self, name: str) -> DataFrame:
+        """Rows the latest load of each day wrote into table ``name``."""
+        ledger, _ = self._ledger(name)
+        schema, _ = self._schemas[name]
+        return self.read(ledger).where(~F.col("_marker")).select(*schema.fieldNames())
+
     def seed(self, name: str, rows: DataFrame, schema: T.StructType, day: str) -> None:
         """Create a table holding ``rows`` (used to start a store from an export)."""
         self._schemas[name] = (schema, day)
