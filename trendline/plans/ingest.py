@@ -24,7 +24,6 @@ from trendline.sources.landed import (CHANNEL_COLUMNS, VIDEO_COLUMNS, chart_fetc
 
 REGION = "PL"
 CHART_SIZE = 100
-CHECKPOINT_EVERY = 5
 
 
 def chart_candidates(chart: DataFrame, region: str = REGION) -> DataFrame:
@@ -129,12 +128,21 @@ def resolve_tracking(stored_channels: DataFrame, chart: DataFrame, channel: Data
     """Tracked channels and their responses for each landed chart day.
 
     tracked(d) = stored channel ids, plus ids charting validly on d, plus ids
-    of valid snapshots accepted on landed days before d. Responses of stored
-    ids are always tracked and are split off once; only responses of other
-    ids, a small set, go through the day-by-day pass.
+    of valid snapshots accepted on landed days before d. ``charting`` may
+    give the (capture_date, channel_id) pairs of valid chart rows already
+    written; by default they are derived from ``chart``.
+
+    Solved as a fixed point instead of a walk over the days: each id gets an
+    activation day, the first day a valid snapshot of it was accepted, and a
+    lookup of a non-stored id is accepted when that id charts that day or
+    was activated on an earlier day. Rounds repeat until the accepted set
+    stops growing; their number follows the longest chain of ids answering
+    for other ids (two rounds when every answer names the id asked for), not
+    the number of days. Only lookups of non-stored ids take part in the
+    rounds; lookups of stored ids are always tracked.
     """
     spark = chart.sparkSession
-    days = landed_days(chart, region) if days is None else days
+    days = landed_days(chart, region) if days is None else sorted(days)
     responses = flatten_channel_responses(channel).withColumn("_valid", F.size("reasons") == 0)
     stored = stored_channels.select(F.col("channel_id").alias("requested_id")).distinct()
     on_days = responses.where(F.col("capture_date").isin(days)) if days else responses.limit(0)
@@ -143,32 +151,40 @@ def resolve_tracking(stored_channels: DataFrame, chart: DataFrame, channel: Data
     if charting is None:
         charting = ingest_chart_videos(chart, region).select(
             F.col("video_captured_at").alias("capture_date"), "channel_id").distinct()
-    carried = spark.createDataFrame([], "channel_id string")
-    extra_parts, other_parts = [], []
-    for i, d in enumerate(days):
-        day = F.lit(d)
-        today = charting.where(F.col("capture_date") == day).select("channel_id") \
-            .unionByName(carried).distinct()
-        extra_parts.append(today.withColumn("capture_date", day))
-        accepted = of_others.where(F.col("capture_date") == day).join(
-            today.withColumnRenamed("channel_id", "requested_id"), "requested_id", "left_semi")
-        other_parts.append(accepted)
-        produced = accepted.unionByName(of_stored.where(F.col("capture_date") == day)) \
-            .where(F.col("_valid")).select("channel_id")
-        carried = carried.unionByName(produced).distinct()
-        if (i + 1) % CHECKPOINT_EVERY == 0 and i + 1 < len(days):
-            checkpoint_root(spark)
-            carried = carried.checkpoint(eager=True)
-    all_stored = stored_channels.select("channel_id").distinct().select(
-        F.explode(F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>"))
-        .alias("capture_date"), "channel_id")
-    tracked = all_stored
-    for part in extra_parts:
-        tracked = tracked.unionByName(part.select("capture_date", "channel_id"))
-    tracked = tracked.distinct()
-    tracked_responses = of_stored
-    for part in other_parts:
-        tracked_responses = tracked_responses.unionByName(part)
+    checkpoint_root(spark)
+    charting = charting.checkpoint(eager=True)
+    of_others = of_others.checkpoint(eager=True)
+    charted = charting.withColumnRenamed("channel_id", "requested_id")
+    base_others = of_others.join(charted, ["capture_date", "requested_id"], "left_semi")
+    stored_produced = of_stored.where(F.col("_valid")).select("channel_id", "capture_date") \
+        .checkpoint(eager=True)
+
+    def activation(accepted_others: DataFrame) -> DataFrame:
+        produced = accepted_others.where(F.col("_valid")).select("channel_id", "capture_date") \
+            .unionByName(stored_produced)
+        return produced.groupBy("channel_id").agg(F.min("capture_date").alias("_active_from"))
+
+    accepted = base_others.checkpoint(eager=True)
+    size = accepted.count()
+    while True:
+        active = activation(accepted).withColumnRenamed("channel_id", "requested_id")
+        later = of_others.join(active, "requested_id", "inner") \
+            .where(F.col("capture_date") > F.col("_active_from")).drop("_active_from")
+        grown = accepted.unionByName(later).dropDuplicates(["response_id"]).checkpoint(eager=True)
+        grown_size = grown.count()
+        accepted = grown
+        if grown_size == size:
+            break
+        size = grown_size
+    active = activation(accepted)
+    day_list = F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>")
+    carried = active.select("channel_id", F.explode(
+        F.filter(day_list, lambda d: d > F.col("_active_from"))).alias("capture_date"))
+    every_day = stored_channels.select("channel_id").distinct().select(
+        F.explode(day_list).alias("capture_date"), "channel_id")
+    tracked = every_day.unionByName(charting.select("capture_date", "channel_id")) \
+        .unionByName(carried.select("capture_date", "channel_id")).distinct()
+    tracked_responses = of_stored.unionByName(accepted)
     return Tracking(tracked, tracked_responses, responses)
 
 
