@@ -7,7 +7,7 @@ import pytest
 from compare import assert_matches_sql, duck
 from conftest import data_dir
 from trendline.catalog import QUERIES
-from trendline.plans import available_sql, reference_sql
+from trendline.plans import available_sql, result_sql
 
 NAMES = [n for n in available_sql() if n in QUERIES]
 _connections = {}
@@ -27,4 +27,4 @@ def test_every_sql_statement_belongs_to_a_query():
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql(spark, name, data):
     root = data_dir(data)
-    assert_matches_sql(QUERIES[name](spark, root), _con(data), reference_sql(name))
+    assert_matches_sql(QUERIES[name](spark, root), _con(data), result_sql(name))

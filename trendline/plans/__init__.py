@@ -2,7 +2,7 @@
 ``*_job(spark, root, ...)`` form that reads the stored tables under ``root``.
 
 Queries whose result can be stated in plain SQL keep that SQL in a ``.sql``
-file named after the query, beside the module; ``reference_sql`` loads it.
+file named after the query, beside the module; ``result_sql`` loads it.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of what query ``name`` returns, over tables named as stored."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
