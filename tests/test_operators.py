@@ -59,3 +59,54 @@ def test_top_k_per_group(spark):
     got = top_k_per_group(df.where(F.col("v").isNotNull()), ["g"], [desc("v"), asc("id")], 3)
     counts = {r["g"]: r["count"] for r in got.groupBy("g").count().collect()}
     assert max(counts.values()) <= 3
+
+
+def test_approx_reach_within_bounds_and_exact_when_small(spark):
+    import datetime as dt
+    from trendline import schemas
+    from trendline.plans.dashboards import approx_weekly_reach
+    rows = []
+    start = dt.date(2024, 1, 7)
+    for week, n in enumerate([5, 99, 150, 4000]):
+        for i in range(n):
+            day = start + dt.timedelta(days=7 * week + i % 7)
+            rows.append((f"v{week}-{i}", "youtube#video", "none", f"c{week}-{i % 97}", "10", "t", "d", "", "pl",
+                         dt.datetime(2024, 1, 1), 1, 1, 1, 1, day))
+    videos = spark.createDataFrame(rows, schemas.VIDEOS)
+    got = {r["week_start"]: r for r in approx_weekly_reach(videos).collect()}
+    exact_v = {start + dt.timedelta(days=7 * w): n for w, n in enumerate([5, 99, 150, 4000])}
+    for ws, n in exact_v.items():
+        assert got[ws]["rows"] == n
+        if n < 100:
+            assert got[ws]["videos"] == n
+        assert abs(got[ws]["videos"] - n) <= 0.05 * n
+        true_channels = min(n, 97)
+        assert abs(got[ws]["channels"] - true_channels) <= 0.05 * true_channels
+
+
+def test_approx_quantiles_rank_within_one_percent(spark):
+    import math
+    from compare import duck
+    from conftest import data_dir
+    from trendline.catalog import QUERIES
+    root = data_dir("sf0.01")
+    got = QUERIES["approx_view_quantiles"](spark, root).collect()
+    con = duck(root)
+    groups = con.sql("""
+        WITH d AS (
+          SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, video_captured_at
+                           ORDER BY video_views DESC, video_likes DESC NULLS LAST, video_title) AS rn
+                         FROM daily_top_videos) WHERE rn = 1)
+        SELECT CAST(d.video_captured_at - CAST(dayofweek(d.video_captured_at) AS INTEGER) AS DATE) AS ws,
+               c.category_name, list(d.video_views ORDER BY d.video_views) AS vals
+        FROM d JOIN video_categories c ON d.video_category_id = c.category_id GROUP BY ALL""").fetchall()
+    values = {(ws, name): vals for ws, name, vals in groups}
+    assert len(values) == len(got)
+    for r in got:
+        vals = values[(r["week_start"], r["category_name"])]
+        n = len(vals)
+        assert r["n"] == n
+        for q, est in ((0.5, r["p50"]), (0.9, r["p90"])):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == est]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 0)
