@@ -37,6 +37,7 @@ QUERIES: dict[str, Job] = {
     # Category, channel and video history
     "daily_category_counts": categories.daily_category_counts_job,
     "channel_categories": categories.channel_categories_job,
+    "channel_category_mix": categories.channel_category_mix_job,
     "unknown_category_ids": categories.unknown_category_ids_job,
     "latest_channel_snapshot": channels.latest_channel_snapshot_job,
     "channel_views_leaderboard": channels.channel_views_leaderboard_job,
@@ -68,6 +69,7 @@ QUERIES: dict[str, Job] = {
     "reject_chart_items": ingest.reject_chart_items_job,
     "ingest_quality_by_response": ingest.ingest_quality_by_response_job,
     "landed_chart_positions": ingest.landed_chart_positions_job,
+    "region_overlap_daily": ingest.region_overlap_daily_job,
     "duration_seconds": ingest.duration_seconds_job,
     "parse_published_times": ingest.parse_published_times_job,
     "parse_counters": ingest.parse_counters_job,

@@ -133,6 +133,24 @@ def channel_categories(videos: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("appearances"))
 
 
+def channel_category_mix(videos: DataFrame, categories: DataFrame) -> DataFrame:
+    """Share of each channel's chart appearances per category name over the
+    whole history; unknown ids form the 'unknown' name.
+
+    Counts are combined map-side per (channel, id) before the dimension join,
+    so a channel holding a large share of the rows costs one row per task.
+    """
+    per_id = videos.groupBy("channel_id", "video_category_id").agg(F.count(F.lit(1)).alias("n"))
+    named = per_id.join(_category_lookup(categories), "video_category_id", "left").withColumn(
+        "category_name", F.coalesce("category_name", F.lit("unknown")))
+    per_name = named.groupBy("channel_id", "category_name").agg(
+        F.sum("n").cast("long").alias("appearances"))
+    totals = per_name.groupBy("channel_id").agg(F.sum("appearances").alias("_total"))
+    return per_name.join(totals, "channel_id").select(
+        "channel_id", "category_name", "appearances",
+        (F.col("appearances") / F.col("_total").cast("double")).alias("share"))
+
+
 # Jobs over stored tables ---------------------------------------------------
 
 def weekly_top_categories_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -165,5 +183,9 @@ def unknown_category_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return unknown_category_ids(tables.videos(spark, root), tables.categories(spark, root))
 
 
+def channel_category_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return channel_category_mix(tables.videos(spark, root), tables.categories(spark, root))
+
+
 def channel_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return channel_categories(tables.videos(spark, root))

@@ -75,6 +75,22 @@ def landed_chart_positions(chart: DataFrame, region: str = REGION, n: int = CHAR
         F.min("fetched_at").alias("first_fetched_at"))
 
 
+def region_overlap_daily(chart: DataFrame) -> DataFrame:
+    """Videos listed by the chart fetches of more than one region on the same
+    capture day. Region codes are compared upper-cased ('pl' is 'PL');
+    duplicate deliveries of a fetch count once."""
+    upper = chart.withColumn("region", F.upper("region"))
+    first = upper.groupBy("region", "capture_date", "etag").agg(F.min("response_id").alias("response_id"))
+    fetches = upper.join(first, ["region", "capture_date", "etag", "response_id"], "left_semi")
+    listed = chart_items(fetches).where(F.col("item").isNotNull() & F.col("item.id").isNotNull())
+    per = listed.groupBy("capture_date", F.col("item.id").alias("video_id")).agg(
+        F.array_sort(F.collect_set("region")).alias("regions"),
+        F.min("item_pos").alias("best_position"))
+    return per.where(F.size("regions") > 1).select(
+        "capture_date", "video_id", "regions", F.size("regions").cast("int").alias("region_count"),
+        "best_position")
+
+
 def duration_seconds_report(chart: DataFrame) -> DataFrame:
     """Seconds of every landed duration text, all regions and deliveries."""
     items = chart_items(chart).where(F.col("item").isNotNull())
@@ -248,6 +264,10 @@ def landed_chart_positions_job(spark: SparkSession, root: str, region: str = REG
     return landed_chart_positions(tables.chart_responses(spark, root), region)
 
 
+def region_overlap_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return region_overlap_daily(tables.chart_responses(spark, root))
+
+
 def duration_seconds_job(spark: SparkSession, root: str) -> DataFrame:
     return duration_seconds_report(tables.chart_responses(spark, root))
 
