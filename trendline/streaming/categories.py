@@ -28,7 +28,7 @@ def windowed_category_counts(videos: DataFrame, categories: DataFrame) -> DataFr
     """
     lookup = categories.select(F.col("category_id").alias("video_category_id"), "category_name")
     ts = day_start_utc(F.col("video_captured_at")).alias("_ts")
-    matched = videos.select("video_category_id", ts).join(F.broadcast(lookup), "video_category_id", "inner")
+    matched = videos.select("video_category_id", ts).join(lookup, "video_category_id", "inner")
     counts = matched.groupBy(F.window("_ts", WINDOW, SLIDE), "category_name").agg(
         F.count(F.lit(1)).alias("occurrences"))
     return counts.select(utc_day(F.col("window.end")).alias("window_end"), "category_name", "occurrences")
