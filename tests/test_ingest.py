@@ -121,3 +121,29 @@ def test_counter_report_counts_bad_counters(spark):
     assert rows[(1, 4)]["bad_counters"] == 1 and rows[(1, 4)]["likes"] is None
     assert rows[(1, 2)]["likes"] is None and rows[(1, 2)]["bad_counters"] == 0
     assert (1, 6) not in rows
+
+
+def test_tracking_follows_chains_of_answers(spark):
+    d4 = dt.date(2024, 4, 4)
+    chart = spark.createDataFrame([
+        chart_response(1, D1, [chart_item("v1", channel="cX")]),
+        chart_response(2, D2, [chart_item("v2", channel="c1")]),
+        chart_response(3, D3, [chart_item("v3", channel="c1")]),
+        chart_response(4, d4, [chart_item("v4", channel="c1")]),
+    ], chart_schema(spark))
+    resp_rows = [
+        channel_response(10, "cX", D1, [channel_item("cX")]),   # charting: tracked
+        channel_response(11, "cX", D2, [channel_item("cY")]),   # tracked from D1, answers as cY
+        channel_response(12, "cY", D3, [channel_item("cW")]),   # tracked through cY, answers as cW
+        channel_response(13, "cW", d4, [channel_item("cW")]),   # tracked through cW
+        channel_response(14, "cW", D3, [channel_item("cW")]),   # cW not yet tracked on D3
+    ]
+    channel = spark.createDataFrame(resp_rows, channel_schema(spark))
+    stored = spark.createDataFrame(CHANNELS, schemas.CHANNELS)
+    t = ingest.resolve_tracking(stored, chart, channel)
+    flat = [(r["response_id"], r["requested_id"], r["capture_date"], r["items"][0]["id"], True) for r in resp_rows]
+    charting = [(D1, "cX"), (D2, "c1"), (D3, "c1"), (d4, "c1")]
+    exp_tracked, exp_acc = _tracking_loop({c[0] for c in CHANNELS}, [D1, D2, D3, d4], charting, flat)
+    assert {(r[0], r[1]) for r in t.tracked.collect()} == exp_tracked
+    assert sorted(r["response_id"] for r in t.tracked_responses.collect()) == sorted(r[0] for r in exp_acc)
+    assert sorted(r[0] for r in exp_acc) == [10, 11, 12, 13]

@@ -123,3 +123,20 @@ def test_daily_ingest_rerun_leaves_tables_as_after_one_run(spark, workdir):
     assert _sorted_rows(store.read(VIDEO_TABLE)) == videos_once
     assert _sorted_rows(store.read(CHANNEL_TABLE)) == channels_once
     assert len(videos_once) == len(VIDEOS) + 3 and len(channels_once) == len(CHANNELS) + 3
+
+
+def test_merging_days_together_equals_merging_them_one_by_one(spark, workdir):
+    _, ch, _, _ = frames(spark)
+    d8, d9 = dt.date(2024, 1, 8), dt.date(2024, 1, 9)
+    rows = spark.createDataFrame(
+        [("c1", "A8", "k", dt.datetime(2020, 1, 1), "u", 10, "PL", 1, 1, "o", d8),
+         ("c1", "A9", "k", dt.datetime(2020, 1, 1), "u", 5, "PL", 1, 1, "o", d9),
+         ("c2", "B8", "k", dt.datetime(2020, 1, 1), "u", 7, "PL", 1, 1, "o", d8),
+         ("c2", "B8b", "k", dt.datetime(2020, 1, 1), "u", 9, "PL", 1, 1, "o", d8)], schemas.CHANNELS)
+    together = jobs.ChannelCurrentTable(spark, os.path.join(workdir, "a"))
+    a = jobs.merge_channel_current(together, ch, rows, [d8, d9], dt.date(2024, 1, 7))
+    one_by_one = jobs.ChannelCurrentTable(spark, os.path.join(workdir, "b"))
+    one_by_one.initialise(channel_plans.latest_channel_snapshot(ch, dt.date(2024, 1, 7)), dt.date(2024, 1, 7))
+    assert one_by_one.merge_day(d8, rows) and one_by_one.merge_day(d9, rows)
+    assert _sorted_rows(a) == _sorted_rows(one_by_one.current())
+    assert together.merge_days([d8, d9], rows) == []

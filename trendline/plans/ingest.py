@@ -160,38 +160,47 @@ def resolve_tracking(stored_channels: DataFrame, chart: DataFrame, channel: Data
     spark = chart.sparkSession
     days = landed_days(chart, region) if days is None else sorted(days)
     responses = flatten_channel_responses(channel).withColumn("_valid", F.size("reasons") == 0)
-    stored = stored_channels.select(F.col("channel_id").alias("requested_id")).distinct()
+    stored = stored_channels.select(F.col("channel_id").alias("requested_id")).distinct() \
+        .withColumn("_stored", F.lit(True))
     on_days = responses.where(F.col("capture_date").isin(days)) if days else responses.limit(0)
-    of_stored = on_days.join(stored, "requested_id", "left_semi")
-    of_others = on_days.join(stored, "requested_id", "left_anti")
     if charting is None:
         charting = ingest_chart_videos(chart, region).select(
             F.col("video_captured_at").alias("capture_date"), "channel_id").distinct()
+    # The landed days' lookups (flagged by whether a stored channel asked)
+    # and the charting pairs are small and read several times below.
     checkpoint_root(spark)
+    flagged = on_days.join(stored, "requested_id", "left").withColumn(
+        "_stored", F.coalesce("_stored", F.lit(False))).checkpoint(eager=True)
     charting = charting.checkpoint(eager=True)
-    of_others = of_others.checkpoint(eager=True)
+    of_stored = flagged.where(F.col("_stored")).drop("_stored")
+    of_others = flagged.where(~F.col("_stored")).drop("_stored")
     charted = charting.withColumnRenamed("channel_id", "requested_id")
     base_others = of_others.join(charted, ["capture_date", "requested_id"], "left_semi")
-    stored_produced = of_stored.where(F.col("_valid")).select("channel_id", "capture_date") \
-        .checkpoint(eager=True)
+    stored_produced = of_stored.where(F.col("_valid")).select("channel_id", "capture_date")
 
     def activation(accepted_others: DataFrame) -> DataFrame:
         produced = accepted_others.where(F.col("_valid")).select("channel_id", "capture_date") \
             .unionByName(stored_produced)
         return produced.groupBy("channel_id").agg(F.min("capture_date").alias("_active_from"))
 
-    accepted = base_others.checkpoint(eager=True)
-    size = accepted.count()
-    while True:
-        active = activation(accepted).withColumnRenamed("channel_id", "requested_id")
-        later = of_others.join(active, "requested_id", "inner") \
+    def later_than_activation(accepted_others: DataFrame) -> DataFrame:
+        active = activation(accepted_others).withColumnRenamed("channel_id", "requested_id")
+        return of_others.join(active, "requested_id", "inner") \
             .where(F.col("capture_date") > F.col("_active_from")).drop("_active_from")
-        grown = accepted.unionByName(later).dropDuplicates(["response_id"]).checkpoint(eager=True)
-        grown_size = grown.count()
-        accepted = grown
-        if grown_size == size:
+
+    accepted = base_others
+    while True:
+        later = later_than_activation(accepted)
+        grown = accepted.unionByName(later).dropDuplicates(["response_id"])
+        # Activation days can only move when a newly accepted valid answer
+        # names another id than the one asked for; otherwise this round is
+        # the fixed point.
+        new = later.join(accepted.select("response_id"), "response_id", "left_anti")
+        chains = new.where(F.col("_valid") & (F.col("channel_id") != F.col("requested_id"))).limit(1).count()
+        if not chains:
+            accepted = grown
             break
-        size = grown_size
+        accepted = grown.checkpoint(eager=True)
     active = activation(accepted)
     day_list = F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>")
     carried = active.select("channel_id", F.explode(

@@ -25,7 +25,7 @@ from trendline.plans.channels import STATE_COLUMNS, latest_channel_snapshot
 from trendline.plans.ingest import ingest_channel_snapshots, landed_days, resolve_tracking
 from trendline.plans.posts import latest_media_ids
 from trendline.plans.quality import snapshot_violations
-from trendline.session import checkpoint_root, fresh_work_dir
+from trendline.session import fresh_work_dir
 from trendline.sinks.store import APPEND, REPLACE_DAY, SnapshotStore, clustered_rewrite
 from trendline.sources import tables
 
@@ -144,36 +144,46 @@ class ChannelCurrentTable:
 
     def merge_day(self, day: dt.date, rows: DataFrame) -> bool:
         """Upsert one day's snapshot rows; False when the day was merged already."""
-        if day in self._days:
-            return False
-        todays = rows.where(F.col("updated_at") == F.lit(day))
+        return bool(self.merge_days([day], rows))
+
+    def merge_days(self, days: list, rows: DataFrame) -> list:
+        """Upsert the snapshot rows of several days in one commit.
+
+        Days already in the merge log are skipped. Applying the remaining
+        days one by one in ascending order replaces a channel's row by its
+        best row of its latest pending day, and adds every pending row to
+        its count; that is computed in one pass and written as one version.
+        Returns the days merged.
+        """
+        pending = sorted(d for d in set(days) if d not in self._days)
+        if not pending:
+            return []
+        batch = rows.where(F.col("updated_at").isin(pending))
         best = top_row_per_group(
-            todays, ["channel_id"],
-            [desc("total_views"), desc("channel_subs"), asc("channel_name")],
-            ["updated_at", "channel_logo_url", "channel_market", "channel_videos"],
+            batch, ["channel_id"],
+            [desc("updated_at"), desc("total_views"), desc("channel_subs"), asc("channel_name")],
+            ["channel_logo_url", "channel_market", "channel_videos"],
             [F.count(F.lit(1)).alias("_added")])
         cur = self.current()
         prior = cur.select("channel_id", F.col("snapshots").alias("_prior"))
         replaced = best.join(prior, "channel_id", "left").select(
             *STATE_COLUMNS, (F.coalesce("_prior", F.lit(0)) + F.col("_added")).alias("snapshots"))
         kept = cur.join(best.select("channel_id"), "channel_id", "left_anti")
-        self._commit(kept.unionByName(replaced), day, self._version + 1)
-        return True
+        version = self._version + 1
+        kept.unionByName(replaced).write.mode("overwrite").parquet(self._version_path(version))
+        entries = self.spark.createDataFrame([(version, d) for d in pending], "version int, day date")
+        self.log.write(entries, "merged", APPEND)
+        self._version, self._days = version, self._days | set(pending)
+        return pending
 
 
 def merge_channel_current(table: ChannelCurrentTable, channels: DataFrame, snapshots: DataFrame,
                           days: list, start: dt.date) -> DataFrame:
     """Initialise from the latest stored snapshots up to ``start`` and merge
-    each landed day's snapshot rows in ascending order."""
+    the landed days' snapshot rows as if applied day by day in ascending
+    order."""
     table.initialise(latest_channel_snapshot(channels, start), start)
-    pending = [d for d in sorted(days) if d not in table.merged_days()]
-    if pending:
-        # The day batches are computed once and kept on the shared checkpoint
-        # folder, so each merge reads them instead of recomputing the lineage.
-        checkpoint_root(table.spark)
-        batch = snapshots.where(F.col("updated_at").isin(pending)).checkpoint(eager=True)
-        for day in pending:
-            table.merge_day(day, batch)
+    table.merge_days(days, snapshots)
     return table.current()
 
 
