@@ -15,6 +15,7 @@ D1, D2, D3 = dt.date(2024, 4, 1), dt.date(2024, 4, 2), dt.date(2024, 4, 3)
 
 
 def charts(spark):
+    # Made-up chart fetches for the test; several items are malformed on purpose.
     rows = [
         chart_response(1, D1, [
             chart_item("ok1"),
