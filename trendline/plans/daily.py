@@ -13,6 +13,7 @@ from trendline.functions.text import (WATCH_URL_PREFIX, bold_text, category_hash
                                       channel_hashtag, fold_diacritics)
 from trendline.operators.ranking import (asc, desc, rank_small, rank_within, top_k,
                                          top_row_per_group)
+from trendline.session import checkpoint_root
 from trendline.sources import tables
 
 POST_HEADER = "\n#YT_DAILY_TOP w kategorii "
@@ -76,6 +77,10 @@ def daily_top_posts(videos: DataFrame, categories: DataFrame, channels: DataFram
     winners = best_per_category(daily_candidates(day, categories), ["category_name"])
     winners = winners.join(failed_posts(receipts, d), "video_id", "left_anti")
     chosen = top_k(winners, [desc("video_views"), asc("video_id"), asc("category_name")], limit)
+    # At most ``limit`` rows: kept on the checkpoint folder so the name lookup
+    # and the output read them instead of deriving the winners twice.
+    checkpoint_root(videos.sparkSession)
+    chosen = chosen.checkpoint(eager=True)
     names = latest_names(channels, chosen.select("channel_id").distinct(), d)
     out = chosen.join(F.broadcast(names), "channel_id", "left")
     return out.select(
