@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from trendline.plans import (categories, channels, daily, dashboards, growth, ingest, posts, quality,
-                             rendering, videos)
+                             rendering, steps, videos)
 from trendline.sinks import jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -90,6 +90,27 @@ QUERIES: dict[str, Job] = {
     "bold_titles": rendering.bold_titles_job,
     "hashtags": rendering.hashtags_job,
     "wrap_labels": rendering.wrap_labels_job,
+    # Building blocks of the reports
+    "scan_videos": steps.scan_videos_job,
+    "scan_channels": steps.scan_channels_job,
+    "scan_table": steps.scan_table_job,
+    "flatten_videos": steps.flatten_videos_job,
+    "flatten_channels": steps.flatten_channels_job,
+    "fill_defaults": steps.fill_defaults_job,
+    "stamp_capture_date": steps.stamp_capture_date_job,
+    "filter_day": steps.filter_day_job,
+    "filter_language": steps.filter_language_job,
+    "filter_trailing_week": steps.filter_trailing_week_job,
+    "filter_market": steps.filter_market_job,
+    "join_categories": steps.join_categories_job,
+    "count_by_category": steps.count_by_category_job,
+    "drop_null_labels": steps.drop_null_labels_job,
+    "max_counter_on_day": steps.max_counter_on_day_job,
+    "lookup_endpoints": steps.lookup_endpoints_job,
+    "channel_identities": steps.channel_identities_job,
+    "distinct_channels": steps.distinct_channels_job,
+    "format_dates": steps.format_dates_job,
+    "daily_post_text": steps.daily_post_text_job,
     # Layout
     "clustered_write": jobs.clustered_write_job,
 }
