@@ -22,6 +22,13 @@ def test_duration_vectors(spark):
     assert got == list(cases.values())
 
 
+def test_duration_with_days_vectors(spark):
+    cases = {"P1DT2H": 93600, "P1W": 604800, "P2D": 172800, "PT1H": 3600, "P1DT0H": 86400,
+             "P1W2DT1M": 777660, "P10DT2H": 871200, "PTH": None, "P1M": None, None: None}
+    got = one(spark, lambda c: parsing.duration_seconds(c, include_days=True), list(cases), "string")
+    assert got == list(cases.values())
+
+
 def _duration_rule(s):
     if s is None:
         return None

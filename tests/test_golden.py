@@ -47,6 +47,14 @@ def test_weekly_growth(spark):
                     (4, "c2", "Stara B", -5), (5, "c4", "Kanal D", None)]
 
 
+def test_weekly_growth_latest_identity_ranks_each_channel_once(spark):
+    _, ch, _, _ = frames(spark)
+    views = [(r["rank"], r["channel_id"], r["channel_name"], r["views_difference"])
+             for r in growth.weekly_views_growth(ch, AS_OF, latest_identity=True).orderBy("rank").collect()]
+    assert views == [(1, "c2", "Nowa B", 1000), (2, "c1", "Kanal A", 600), (3, "c3", "Kanal C", 300),
+                     (4, "c4", "Kanal D", None)]
+
+
 def test_growth_chart_data(spark):
     _, ch, _, _ = frames(spark)
     rows = growth.growth_chart_data(ch, AS_OF).where("metric = 'views'").orderBy("rank").collect()

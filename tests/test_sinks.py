@@ -15,7 +15,7 @@ from landed import channel_item, channel_response, channel_schema, chart_item, c
 from trendline import schemas
 from trendline.plans import channels as channel_plans
 from trendline.sinks import jobs
-from trendline.sinks.ingest import CHANNELS as CHANNEL_TABLE, VIDEOS as VIDEO_TABLE, daily_ingest
+from trendline.sinks.ingest import CHANNELS as CHANNEL_TABLE, VIDEOS as VIDEO_TABLE, IngestRejected, daily_ingest
 from trendline.sinks.store import APPEND, REPLACE_DAY, SnapshotStore
 
 
@@ -140,3 +140,36 @@ def test_merging_days_together_equals_merging_them_one_by_one(spark, workdir):
     assert one_by_one.merge_day(d8, rows) and one_by_one.merge_day(d9, rows)
     assert _sorted_rows(a) == _sorted_rows(one_by_one.current())
     assert together.merge_days([d8, d9], rows) == []
+
+
+def test_strict_ingest_refuses_before_writing(spark, workdir):
+    d1 = dt.date(2024, 1, 8)
+    chart = spark.createDataFrame([
+        chart_response(1, d1, [chart_item("n1", channel="c1"), None]),
+    ], chart_schema(spark))
+    channel = spark.createDataFrame([
+        channel_response(10, "c1", d1, [channel_item("c1")]),
+    ], channel_schema(spark))
+    store = SnapshotStore(spark, workdir)
+    try:
+        daily_ingest(store, chart, channel, strict=True)
+    except IngestRejected as err:
+        assert "rejected chart items" in str(err)
+    else:
+        raise AssertionError("strict load accepted a NULL chart element")
+    assert store.read(VIDEO_TABLE).count() == 0
+    assert store.read(CHANNEL_TABLE).count() == 0
+
+
+def test_strict_ingest_loads_a_clean_day(spark, workdir):
+    d1 = dt.date(2024, 1, 8)
+    chart = spark.createDataFrame([
+        chart_response(1, d1, [chart_item("n1", channel="c1"), chart_item("n2", channel="c2")]),
+    ], chart_schema(spark))
+    channel = spark.createDataFrame([
+        channel_response(10, "c1", d1, [channel_item("c1")]),
+        channel_response(11, "c2", d1, [channel_item("c2")]),
+    ], channel_schema(spark))
+    store = SnapshotStore(spark, workdir)
+    summary = [tuple(r) for r in daily_ingest(store, chart, channel, strict=True).collect()]
+    assert summary == [(d1, 2, 0, 2, 0, 0)]

@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 from trendline.functions.text import WHITESPACE_CLASS
 
 DURATION_UNITS = (("H", 3600), ("M", 60), ("S", 1))
+DATE_UNITS = (("W", 7 * 86400), ("D", 86400))
 
 _ISO_LOCAL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 _OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})"
 _INTEGER = "^" + WHITESPACE_CLASS + r"*[+-]?[0-9]+" + WHITESPACE_CLASS + "*$"
 
 
-def duration_seconds(duration: Column) -> Column:
+def duration_seconds(duration: Column, include_days: bool = False) -> Column:
     """Seconds of an ISO-8601 duration, read the way the source reads it.
 
     The first two characters are dropped; for each of H, M and S present in
     the rest, the first digit run directly before that letter is weighted by
     3600, 60 or 1. Absent letters add 0, a letter with no digits gives NULL,
     and day parts are ignored ('P1DT2H' is 7200, 'PT7.5S' is 5).
+
+    With ``include_days`` the week and day counts of the date part (before
+    'T') are added as well ('P1DT2H' is 93600, 'P1W' is 604800).
     """
     rest = F.substring(duration, 3, 1 << 30)
     total = None
@@ -31,6 +35,12 @@ def duration_seconds(duration: Column) -> Column:
         part = F.when(~rest.contains(letter), F.lit(0).cast("long")) \
             .otherwise(amount * F.lit(weight))
         total = part if total is None else total + part
+    if include_days:
+        date_part = F.substring_index(duration, "T", 1)
+        for letter, weight in DATE_UNITS:
+            amount = F.regexp_extract(date_part, "([0-9]+)" + letter, 1).try_cast("long")
+            total = total + F.when(~date_part.contains(letter), F.lit(0).cast("long")) \
+                .otherwise(amount * F.lit(weight))
     return F.when(duration.isNull(), F.lit(None).cast("long")).otherwise(total)
 
 

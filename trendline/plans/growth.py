@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendline.functions.dates import DEFAULT_AS_OF, as_date, date_range_label
 from trendline.functions.numbers import compact_ticks
 from trendline.functions.text import wrap_label
-from trendline.operators.ranking import asc, desc, top_k, top_k_per_group
+from trendline.operators.ranking import asc, desc, top_k, top_k_per_group, top_row_per_group
 from trendline.sources import tables
 
 MARKET = "PL"
@@ -24,14 +24,22 @@ CAPTIONS = {"views": "Najwyższy tygodniowy wzrost wyświetleń na Polskim YT",
 IDENTITY = ["channel_id", "channel_name", "channel_logo_url"]
 
 
-def market_identities(channels: DataFrame, as_of, market: str = MARKET) -> DataFrame:
+def market_identities(channels: DataFrame, as_of, market: str = MARKET,
+                      latest_identity: bool = False) -> DataFrame:
     """Distinct (id, name, logo) among snapshots of the market up to the run date.
 
-    A renamed channel yields one identity per name and logo it had.
+    A renamed channel yields one identity per name and logo it had. With
+    ``latest_identity`` each channel keeps only the name and logo of its
+    latest market snapshot (ties: smallest name, then logo), picked by a
+    map-side-combined aggregate.
     """
-    return (channels.where((F.col("updated_at") <= F.lit(as_date(as_of)))
+    snaps = channels.where((F.col("updated_at") <= F.lit(as_date(as_of)))
                            & (F.col("channel_market") == market))
-            .select(*IDENTITY).distinct())
+    if latest_identity:
+        return top_row_per_group(snaps, ["channel_id"],
+                                 [desc("updated_at"), asc("channel_name"), asc("channel_logo_url")],
+                                 []).select(*IDENTITY)
+    return snaps.select(*IDENTITY).distinct()
 
 
 def growth_endpoints(channels: DataFrame, as_of, metrics: list[str],
@@ -56,26 +64,34 @@ def _growth_order(diff: str):
     return [desc(diff), asc("channel_id"), asc("channel_name"), asc("channel_logo_url")]
 
 
-def _growth_candidates(channels: DataFrame, as_of, metrics: list[str]) -> DataFrame:
+def _growth_candidates(channels: DataFrame, as_of, metrics: list[str],
+                       latest_identity: bool = False) -> DataFrame:
     ends = growth_endpoints(channels, as_of, metrics)
-    return market_identities(channels, as_of).join(ends, "channel_id", "left")
+    return market_identities(channels, as_of, latest_identity=latest_identity) \
+        .join(ends, "channel_id", "left")
 
 
 def weekly_growth(channels: DataFrame, as_of=DEFAULT_AS_OF, metric: str = "views",
-                  k: int = TOP) -> DataFrame:
-    """Top ``k`` market identities by the metric gained between D-7 and D-1."""
+                  k: int = TOP, latest_identity: bool = False) -> DataFrame:
+    """Top ``k`` market identities by the metric gained between D-7 and D-1.
+
+    By default a channel that changed name or logo can take one place per
+    variant; ``latest_identity`` ranks each channel once.
+    """
     column, diff = METRICS[metric]
-    cands = _growth_candidates(channels, as_of, [column]).withColumn(
+    cands = _growth_candidates(channels, as_of, [column], latest_identity).withColumn(
         diff, F.col(f"{column}_end") - F.col(f"{column}_start"))
     return top_k(cands, _growth_order(diff), k).select("rank", *IDENTITY, diff)
 
 
-def weekly_views_growth(channels: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return weekly_growth(channels, as_of, "views")
+def weekly_views_growth(channels: DataFrame, as_of=DEFAULT_AS_OF,
+                        latest_identity: bool = False) -> DataFrame:
+    return weekly_growth(channels, as_of, "views", latest_identity=latest_identity)
 
 
-def weekly_subs_growth(channels: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return weekly_growth(channels, as_of, "subs")
+def weekly_subs_growth(channels: DataFrame, as_of=DEFAULT_AS_OF,
+                       latest_identity: bool = False) -> DataFrame:
+    return weekly_growth(channels, as_of, "subs", latest_identity=latest_identity)
 
 
 def growth_chart_data(channels: DataFrame, as_of=DEFAULT_AS_OF, k: int = TOP) -> DataFrame:

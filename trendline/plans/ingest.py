@@ -91,12 +91,13 @@ def region_overlap_daily(chart: DataFrame) -> DataFrame:
         "best_position")
 
 
-def duration_seconds_report(chart: DataFrame) -> DataFrame:
-    """Seconds of every landed duration text, all regions and deliveries."""
+def duration_seconds_report(chart: DataFrame, include_days: bool = False) -> DataFrame:
+    """Seconds of every landed duration text, all regions and deliveries;
+    ``include_days`` also counts the week and day part."""
     items = chart_items(chart).where(F.col("item").isNotNull())
     text = F.col("item.contentDetails.duration")
     return items.select("response_id", "item_pos", text.alias("duration"),
-                        duration_seconds(text).alias("seconds"))
+                        duration_seconds(text, include_days).alias("seconds"))
 
 
 def parse_published_times(chart: DataFrame, channel: DataFrame) -> DataFrame:

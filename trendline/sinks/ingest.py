@@ -35,14 +35,43 @@ def ensure_tables(store: SnapshotStore) -> None:
     store.ensure(CHANNEL_REJECTS, schemas.CHANNEL_REJECTS, "capture_date")
 
 
+class IngestRejected(ValueError):
+    """A strict load found rejected items or tracked channels with no lookup."""
+
+
+def _check_strict(store: SnapshotStore, chart: DataFrame, channel: DataFrame, region: str,
+                  days: list, rejected: DataFrame) -> None:
+    """Raise before anything is written when any landed item of ``days`` is
+    rejected or any tracked channel has no valid lookup."""
+    in_days = F.col("capture_date").isin(days)
+    reloaded = store.loaded(CHANNELS).where(F.col(schemas.CHANNEL_DAY).isin(days))
+    history = store.read(CHANNELS).exceptAll(reloaded).select("channel_id").distinct()
+    tracking = resolve_tracking(history, chart.where(in_days), channel, region, days)
+    asked = channel.select("capture_date", F.col("requested_id").alias("channel_id"))
+    missing = tracking.tracked.join(asked, ["capture_date", "channel_id"], "left_anti")
+    problems = {
+        "rejected chart items": rejected.limit(1).count(),
+        "rejected channel lookups": tracking.tracked_responses.where(~F.col("_valid")).limit(1).count(),
+        "tracked channels without a lookup": missing.limit(1).count(),
+    }
+    found = [name for name, n in problems.items() if n]
+    if found:
+        raise IngestRejected("strict load refused: " + ", ".join(found))
+
+
 def _counts(df: DataFrame, day: str, name: str) -> DataFrame:
     return df.groupBy(F.col(day).alias("capture_date")).agg(F.count(F.lit(1)).alias(name))
 
 
 def daily_ingest(store: SnapshotStore, chart: DataFrame, channel: DataFrame,
-                 region: str = REGION, days: list | None = None) -> DataFrame:
+                 region: str = REGION, days: list | None = None, strict: bool = False) -> DataFrame:
     """Load landed days into ``store`` and report per day what was written,
-    rejected and missing."""
+    rejected and missing.
+
+    With ``strict`` the load refuses (``IngestRejected``) before writing any
+    row when an item is rejected or a tracked channel has no valid lookup;
+    otherwise such rows go to quarantine and the rest is loaded.
+    """
     ensure_tables(store)
     days = landed_days(chart, region) if days is None else sorted(days)
     if not days:
@@ -53,6 +82,8 @@ def daily_ingest(store: SnapshotStore, chart: DataFrame, channel: DataFrame,
     candidates = flatten_chart_items(chart_items(chart_fetches(chart.where(in_days), region)))
     valid = candidates.where(F.size("reasons") == 0).select(*VIDEO_COLUMNS)
     rejected = candidates.where(F.size("reasons") > 0)
+    if strict:
+        _check_strict(store, chart, channel, region, days, rejected)
     store.load_days(valid, VIDEOS, days, schemas.VIDEO_CLUSTERING)
     store.write(rejected, CHART_REJECTS, REPLACE_DAY)
 
