@@ -53,6 +53,8 @@ QUERIES: dict[str, Job] = {
     "video_title_changes": videos.video_title_changes_job,
     "publish_to_chart_lag": videos.publish_to_chart_lag_job,
     "duration_mix_by_category": videos.duration_mix_by_category_job,
+    "video_peak_position_history": ingest.video_peak_position_history_job,
+    "channel_chart_debuts": channels.channel_chart_debuts_job,
     # Dashboards
     "channel_chart_share_weekly": dashboards.channel_chart_share_weekly_job,
     "language_mix_daily": dashboards.language_mix_daily_job,

@@ -122,6 +122,28 @@ def counter_drops(channels: DataFrame) -> DataFrame:
                         ratio(-gain, F.col("prev_total_views")).alias("drop_share"))
 
 
+def channel_chart_debuts(videos: DataFrame) -> DataFrame:
+    """Each channel's first day on the chart, the video that brought it
+    there (most viewed that day, then smallest id), and how many distinct
+    days and videos it has charted with since.
+
+    Rows are first reduced per (channel, day, video), combined map-side, so
+    a channel holding a large share of the chart never lands whole in one
+    task; the first-day pick is a min-of-struct aggregate.
+    """
+    per_video_day = videos.groupBy("channel_id", "video_captured_at", "video_id").agg(
+        F.max("video_views").alias("video_views"))
+    first = top_row_per_group(per_video_day, ["channel_id"],
+                              [asc("video_captured_at"), desc("video_views"), asc("video_id")], [])
+    reach = per_video_day.groupBy("channel_id").agg(
+        F.countDistinct("video_captured_at").cast("int").alias("chart_days"),
+        F.countDistinct("video_id").cast("int").alias("videos"))
+    return first.join(reach, "channel_id").select(
+        "channel_id", F.col("video_captured_at").alias("first_day"),
+        F.col("video_id").alias("first_video_id"), F.col("video_views").alias("first_video_views"),
+        "chart_days", "videos")
+
+
 # Jobs over stored tables ---------------------------------------------------
 
 def latest_channel_snapshot_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -150,3 +172,7 @@ def channel_daily_growth_job(spark: SparkSession, root: str) -> DataFrame:
 
 def counter_drops_job(spark: SparkSession, root: str) -> DataFrame:
     return counter_drops(tables.channels(spark, root))
+
+
+def channel_chart_debuts_job(spark: SparkSession, root: str) -> DataFrame:
+    return channel_chart_debuts(tables.videos(spark, root))

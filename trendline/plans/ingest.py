@@ -75,6 +75,29 @@ def landed_chart_positions(chart: DataFrame, region: str = REGION, n: int = CHAR
         F.min("fetched_at").alias("first_fetched_at"))
 
 
+def video_peak_position_history(chart: DataFrame, region: str = REGION, n: int = CHART_SIZE) -> DataFrame:
+    """Per video and landed capture day: its best chart position, the views
+    the chart reported for it that day (largest readable count), its best
+    position on the previous calendar day (NULL when it was not listed) and
+    how many places it climbed, to relate rank and views.
+
+    Items are reduced to one row per video and day before the previous-day
+    join, which matches on the shifted day instead of sorting a window.
+    """
+    items = chart_items(chart_fetches(chart, region))
+    listed = items.where((F.col("item_pos") <= n) & F.col("item").isNotNull()
+                         & F.col("item.id").isNotNull())
+    per_day = listed.groupBy(F.col("item.id").alias("video_id"), "capture_date").agg(
+        F.min("item_pos").alias("best_position"),
+        F.max(parse_counter(F.col("item.statistics.viewCount"))).alias("video_views"))
+    prev = per_day.select("video_id", F.date_add("capture_date", 1).alias("capture_date"),
+                          F.col("best_position").alias("prev_position"))
+    joined = per_day.join(prev, ["video_id", "capture_date"], "left")
+    return joined.select("video_id", "capture_date", "best_position", "prev_position",
+                         (F.col("prev_position") - F.col("best_position")).cast("int").alias("climb"),
+                         "video_views")
+
+
 def region_overlap_daily(chart: DataFrame) -> DataFrame:
     """Videos listed by the chart fetches of more than one region on the same
     capture day. Region codes are compared upper-cased ('pl' is 'PL');
@@ -274,6 +297,10 @@ def landed_chart_positions_job(spark: SparkSession, root: str, region: str = REG
     return landed_chart_positions(tables.chart_responses(spark, root), region)
 
 
+def video_peak_position_history_job(spark: SparkSession, root: str, region: str = REGION) -> DataFrame:
+    return video_peak_position_history(tables.chart_responses(spark, root), region)
+
+
 def region_overlap_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return region_overlap_daily(tables.chart_responses(spark, root))
 

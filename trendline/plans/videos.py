@@ -169,3 +169,4 @@ def publish_to_chart_lag_job(spark: SparkSession, root: str) -> DataFrame:
 
 def duration_mix_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     return duration_mix_by_category(tables.videos(spark, root), tables.categories(spark, root))
+
