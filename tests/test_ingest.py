@@ -3,13 +3,17 @@ deliveries, and the day-by-day tracked channel set against a plain loop."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from fixtures import CHANNELS
 from landed import (channel_item, channel_response, channel_schema, chart_item, chart_response,
                     chart_schema)
 from trendline import schemas
 from trendline.plans import ingest
+from trendline.sources import tables
+from trendline.sources.landed import flatten_channel_responses
 
 D1, D2, D3 = dt.date(2024, 4, 1), dt.date(2024, 4, 2), dt.date(2024, 4, 3)
 
@@ -148,3 +152,20 @@ def test_tracking_follows_chains_of_answers(spark):
     assert {(r[0], r[1]) for r in t.tracked.collect()} == exp_tracked
     assert sorted(r["response_id"] for r in t.tracked_responses.collect()) == sorted(r[0] for r in exp_acc)
     assert sorted(r[0] for r in exp_acc) == [10, 11, 12, 13]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_tracking_on_landed_tables_matches_plain_loop(spark, data):
+    root = data_dir(data)
+    stored = tables.channels(spark, root)
+    chart, channel = tables.chart_responses(spark, root), tables.channel_responses(spark, root)
+    t = ingest.resolve_tracking(stored, chart, channel)
+    stored_ids = {r[0] for r in stored.select("channel_id").distinct().collect()}
+    charting = {(r[0], r[1]) for r in ingest.ingest_chart_videos(chart)
+                .select("video_captured_at", "channel_id").distinct().collect()}
+    flat = [(r["response_id"], r["requested_id"], r["capture_date"], r["channel_id"], len(r["reasons"]) == 0)
+            for r in flatten_channel_responses(channel).collect()]
+    exp_tracked, exp_acc = _tracking_loop(stored_ids, ingest.landed_days(chart), charting, flat)
+    assert {(r[0], r[1]) for r in t.tracked.collect()} == exp_tracked
+    assert sorted(r["response_id"] for r in t.tracked_responses.collect()) == sorted(r[0] for r in exp_acc)
+    assert len(exp_acc) > 0
