@@ -38,6 +38,7 @@ QUERIES: dict[str, Job] = {
     "daily_category_counts": categories.daily_category_counts_job,
     "channel_categories": categories.channel_categories_job,
     "channel_category_mix": categories.channel_category_mix_job,
+    "category_leader_channels_weekly": categories.category_leader_channels_weekly_job,
     "unknown_category_ids": categories.unknown_category_ids_job,
     "latest_channel_snapshot": channels.latest_channel_snapshot_job,
     "channel_views_leaderboard": channels.channel_views_leaderboard_job,

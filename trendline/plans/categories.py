@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendline.functions.dates import DEFAULT_AS_OF, as_date, days_before, week_start
 from trendline.functions.numbers import ratio
 from trendline.functions.text import display_label
-from trendline.operators.ranking import asc, desc, rank_small
+from trendline.operators.ranking import asc, desc, rank_small, top_row_per_group
 from trendline.sources import tables
 
 CLOUD_CAPTION = "Najpopularniejsze kategorie na Polskim YT w tym tygodniu"
@@ -137,18 +137,45 @@ def channel_category_mix(videos: DataFrame, categories: DataFrame) -> DataFrame:
     """Share of each channel's chart appearances per category name over the
     whole history; unknown ids form the 'unknown' name.
 
-    Counts are combined map-side per (channel, id) before the dimension join,
-    so a channel holding a large share of the rows costs one row per task.
+    The dimension is broadcast into the scan's tasks, and counts are
+    combined map-side per (channel, name), so a channel holding a large
+    share of the rows costs one row per task. The channel total is a window
+    over those counts, at most one row per category name per channel.
     """
-    per_id = videos.groupBy("channel_id", "video_category_id").agg(F.count(F.lit(1)).alias("n"))
-    named = per_id.join(_category_lookup(categories), "video_category_id", "left").withColumn(
-        "category_name", F.coalesce("category_name", F.lit("unknown")))
+    named = (videos.select("channel_id", "video_category_id")
+             .join(_category_lookup(categories), "video_category_id", "left")
+             .withColumn("category_name", F.coalesce("category_name", F.lit("unknown"))))
     per_name = named.groupBy("channel_id", "category_name").agg(
-        F.sum("n").cast("long").alias("appearances"))
-    totals = per_name.groupBy("channel_id").agg(F.sum("appearances").alias("_total"))
-    return per_name.join(totals, "channel_id").select(
-        "channel_id", "category_name", "appearances",
-        (F.col("appearances") / F.col("_total").cast("double")).alias("share"))
+        F.count(F.lit(1)).alias("appearances"))
+    total = F.sum("appearances").over(Window.partitionBy("channel_id"))
+    return per_name.select("channel_id", "category_name", "appearances",
+                           (F.col("appearances") / total.cast("double")).alias("share"))
+
+
+def category_leader_channels_weekly(videos: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per Sunday-to-Saturday week and category name, the channel with the
+    most chart appearances (ties: smallest channel id), its appearances, its
+    share of the category's appearances that week and how many channels
+    charted in the category. Unknown category ids are left out.
+
+    The dimension join is a broadcast (the dimension has a few dozen rows),
+    so it happens in the scan's tasks and appearances are then counted per
+    (week, name, channel) with a map-side combine; the leader is a
+    min-of-struct aggregate, so a category dominated by one channel is
+    never gathered into one task.
+    """
+    named = (videos.select(week_start(F.col("video_captured_at")).alias("week_start"),
+                           "video_category_id", "channel_id")
+             .join(_category_lookup(categories), "video_category_id", "inner")
+             .groupBy("week_start", "category_name", "channel_id")
+             .agg(F.count(F.lit(1)).alias("appearances")))
+    leader = top_row_per_group(named, ["week_start", "category_name"],
+                               [desc("appearances"), asc("channel_id")], [],
+                               [F.sum("appearances").alias("_total"),
+                                F.count(F.lit(1)).cast("int").alias("channels")])
+    return leader.select("week_start", "category_name", "channel_id", "appearances",
+                         (F.col("appearances") / F.col("_total").cast("double")).alias("share"),
+                         "channels")
 
 
 # Jobs over stored tables ---------------------------------------------------
@@ -189,3 +216,7 @@ def channel_category_mix_job(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return channel_categories(tables.videos(spark, root))
+
+
+def category_leader_channels_weekly_job(spark: SparkSession, root: str) -> DataFrame:
+    return category_leader_channels_weekly(tables.videos(spark, root), tables.categories(spark, root))
