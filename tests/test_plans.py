@@ -36,3 +36,25 @@ def test_growth_scans_only_needed_columns(spark):
 def test_day_rank_is_range_partitioned(spark):
     text = plan(QUERIES["daily_video_metrics"](spark, data_dir("sf0.001")))
     assert "rangepartitioning" in text.lower()
+
+
+def test_step_filters_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        text = plan(QUERIES["filter_language"](spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(video_captured_at,2024-03-31)" in text
+    assert "EqualTo(default_audio_language,pl)" in text
+
+
+@pytest.mark.parametrize("name", ["join_categories", "count_by_category", "category_leader_channels_weekly",
+                                  "channel_category_mix"])
+def test_category_dimension_is_broadcast(spark, name):
+    assert "BroadcastHashJoin" in plan(QUERIES[name](spark, data_dir("sf0.001")))
+
+
+def test_category_leader_reads_three_columns_and_shuffles_twice(spark):
+    text = plan(QUERIES["category_leader_channels_weekly"](spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<channel_id:string,video_category_id:string,video_captured_at:date>" in text
+    assert text.count("Exchange hashpartitioning") == 2

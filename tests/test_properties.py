@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from trendline.plans import categories, channels, daily, dashboards, growth, videos
+from trendline.plans import categories, channels, daily, dashboards, growth, steps, videos
 from trendline.sources import tables
 
 CASES = {
@@ -22,6 +22,11 @@ CASES = {
     "snapshot_dedup": lambda v, c, ch, r: videos.snapshot_dedup(v),
     "weekly_top_videos": lambda v, c, ch, r: videos.weekly_top_videos(v),
     "channel_chart_share_weekly": lambda v, c, ch, r: dashboards.channel_chart_share_weekly(v),
+    "channel_category_mix": lambda v, c, ch, r: categories.channel_category_mix(v, c),
+    "category_leader_channels_weekly": lambda v, c, ch, r: categories.category_leader_channels_weekly(v, c),
+    "channel_chart_debuts": lambda v, c, ch, r: channels.channel_chart_debuts(v),
+    "daily_post_text": lambda v, c, ch, r: steps.daily_post_text(v, c, ch),
+    "weekly_views_growth_latest_identity": lambda v, c, ch, r: growth.weekly_views_growth(ch, latest_identity=True),
 }
 
 
