@@ -43,6 +43,28 @@ def _duration_rule(s):
     return total
 
 
+def _duration_with_days_rule(s):
+    base = _duration_rule(s)
+    if base is None:
+        return None
+    date_part = s.split("T", 1)[0]
+    for letter, weight in (("W", 7 * 86400), ("D", 86400)):
+        if letter in date_part:
+            m = re.search(r"([0-9]+)" + letter, date_part)
+            if not m:
+                return None
+            base += int(m.group(1)) * weight
+    return base
+
+
+def test_duration_with_days_matches_rule_on_generated_text(spark):
+    rng = random.Random(11)
+    alphabet = "PTWHMSD0123456789"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 10))) for _ in range(3000)]
+    got = one(spark, lambda c: parsing.duration_seconds(c, include_days=True), values, "string")
+    assert got == [_duration_with_days_rule(v) for v in values]
+
+
 def test_duration_matches_rule_on_generated_text(spark):
     rng = random.Random(7)
     alphabet = "PTHMSD0123456789."
