@@ -19,8 +19,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--cluster", action="store_true",
+                        help="size scan splits and shuffles for a large cluster")
     args = parser.parse_args(argv)
-    spark = build_session(f"trendline-{args.query}", master=args.master)
+    spark = build_session(f"trendline-{args.query}", master=args.master, cluster=args.cluster)
     result = QUERIES[args.query](spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -21,14 +21,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for large clusters (hundreds of terabytes over about a thousand
+# executors): scan splits and post-shuffle partitions of about 256 MB, and
+# enough initial shuffle partitions that adaptive execution coalesces down
+# from them instead of being capped by them. Broadcasts keep Spark's default
+# size threshold.
+MB = 1024 * 1024
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * MB),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MB),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * MB),
+}
+
+
 def build_session(app_name: str = "trendline", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session configured with ``RECOMMENDED_CONF``."""
+                  extra_conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or fetch a session configured with ``RECOMMENDED_CONF``, plus
+    ``CLUSTER_CONF`` when ``cluster`` is set; explicit arguments win."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
