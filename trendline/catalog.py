@@ -55,6 +55,7 @@ QUERIES: dict[str, Job] = {
     "publish_to_chart_lag": videos.publish_to_chart_lag_job,
     "duration_mix_by_category": videos.duration_mix_by_category_job,
     "video_peak_position_history": ingest.video_peak_position_history_job,
+    "channel_rank_volatility": ingest.channel_rank_volatility_job,
     "channel_chart_debuts": channels.channel_chart_debuts_job,
     # Dashboards
     "channel_chart_share_weekly": dashboards.channel_chart_share_weekly_job,
