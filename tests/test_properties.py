@@ -24,6 +24,7 @@ CASES = {
     "channel_chart_share_weekly": lambda v, c, ch, r: dashboards.channel_chart_share_weekly(v),
     "channel_category_mix": lambda v, c, ch, r: categories.channel_category_mix(v, c),
     "category_leader_channels_weekly": lambda v, c, ch, r: categories.category_leader_channels_weekly(v, c),
+    "category_rank_history": lambda v, c, ch, r: categories.category_rank_history(v, c),
     "channel_chart_debuts": lambda v, c, ch, r: channels.channel_chart_debuts(v),
     "daily_post_text": lambda v, c, ch, r: steps.daily_post_text(v, c, ch),
     "weekly_views_growth_latest_identity": lambda v, c, ch, r: growth.weekly_views_growth(ch, latest_identity=True),

@@ -178,6 +178,26 @@ def category_leader_channels_weekly(videos: DataFrame, categories: DataFrame) ->
                          "channels")
 
 
+def category_rank_history(videos: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per capture day and category name (known ids only): chart appearances,
+    the day's rank (most appearances first, ties by name), the rank on the
+    previous calendar day (NULL when the name did not chart then) and how
+    many places it climbed.
+
+    Counts are combined map-side per (day, name) before ranking, so a day's
+    window holds at most one row per category name; the previous day is a
+    join on the shifted day.
+    """
+    daily = matched_daily_counts(videos, categories).withColumnRenamed("n", "appearances")
+    ranked = rank_small(daily, ["video_captured_at"], [desc("appearances"), asc("category_name")],
+                        "day_rank")
+    prev = ranked.select(F.date_add("video_captured_at", 1).alias("video_captured_at"),
+                         "category_name", F.col("day_rank").alias("prev_rank"))
+    joined = ranked.join(prev, ["video_captured_at", "category_name"], "left")
+    return joined.select("video_captured_at", "category_name", "appearances", "day_rank", "prev_rank",
+                         (F.col("prev_rank") - F.col("day_rank")).cast("int").alias("climb"))
+
+
 # Jobs over stored tables ---------------------------------------------------
 
 def weekly_top_categories_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -220,3 +240,7 @@ def channel_categories_job(spark: SparkSession, root: str) -> DataFrame:
 
 def category_leader_channels_weekly_job(spark: SparkSession, root: str) -> DataFrame:
     return category_leader_channels_weekly(tables.videos(spark, root), tables.categories(spark, root))
+
+
+def category_rank_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return category_rank_history(tables.videos(spark, root), tables.categories(spark, root))
