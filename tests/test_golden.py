@@ -82,3 +82,16 @@ def test_weekly_top_videos(spark):
     rows = [(r["rank"], r["video_id"], r["max_views"])
             for r in videos.weekly_top_videos(v, AS_OF).orderBy("rank").collect()]
     assert rows == [(1, "v3", 5000000), (2, "v4", 2000000), (3, "v5", 2000000), (4, "v6", 7000), (5, "v2", 1250)]
+
+
+def test_polish_audio_share_counts_missing_language_as_other(spark):
+    # Made-up rows: video "a" has no audio language, "b" is Polish.
+    v = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), "1", "a", None), (dt.date(2024, 1, 2), "1", "b", "pl"),
+         (dt.date(2024, 1, 2), "1", "b", "pl-PL"), (dt.date(2024, 1, 3), "2", "c", "pl")],
+        "video_captured_at date, video_category_id string, video_id string, default_audio_language string")
+    c = spark.createDataFrame([("1", "Film")], "category_id string, category_name string")
+    only_missing = categories.polish_audio_share_by_category(v.where("video_id = 'a'"), c).collect()
+    assert [tuple(r) for r in only_missing] == [(dt.date(2023, 12, 31), "Film", 1, 0, 0.0)]
+    both = categories.polish_audio_share_by_category(v, c).collect()
+    assert [tuple(r) for r in both] == [(dt.date(2023, 12, 31), "Film", 2, 1, 0.5)]

@@ -40,6 +40,7 @@ QUERIES: dict[str, Job] = {
     "channel_category_mix": categories.channel_category_mix_job,
     "category_leader_channels_weekly": categories.category_leader_channels_weekly_job,
     "category_rank_history": categories.category_rank_history_job,
+    "polish_audio_share_by_category": categories.polish_audio_share_by_category_job,
     "unknown_category_ids": categories.unknown_category_ids_job,
     "latest_channel_snapshot": channels.latest_channel_snapshot_job,
     "channel_views_leaderboard": channels.channel_views_leaderboard_job,

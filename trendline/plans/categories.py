@@ -198,6 +198,29 @@ def category_rank_history(videos: DataFrame, categories: DataFrame) -> DataFrame
                          (F.col("prev_rank") - F.col("day_rank")).cast("int").alias("climb"))
 
 
+def polish_audio_share_by_category(videos: DataFrame, categories: DataFrame,
+                                   language: str = "pl") -> DataFrame:
+    """Per Sunday-to-Saturday week and category name (known ids only): the
+    distinct videos that charted, those with a row whose audio language is
+    exactly ``language``, and their share, showing where the daily report's
+    language filter removes most candidates.
+
+    The dimension is broadcast into the scan's tasks; each video is reduced
+    to one row per (week, name) with a map-side combine before the counts.
+    """
+    rows = (videos.select(week_start(F.col("video_captured_at")).alias("week_start"),
+                          "video_category_id", "video_id",
+                          F.coalesce(F.col("default_audio_language") == language,
+                                     F.lit(False)).alias("_match"))
+            .join(_category_lookup(categories), "video_category_id", "inner"))
+    per_video = rows.groupBy("week_start", "category_name", "video_id").agg(
+        F.max(F.col("_match").cast("int")).alias("_match"))
+    counts = per_video.groupBy("week_start", "category_name").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("_match").cast("long").alias("language_videos"))
+    return counts.select("week_start", "category_name", "videos", "language_videos",
+                         (F.col("language_videos") / F.col("videos").cast("double")).alias("share"))
+
+
 # Jobs over stored tables ---------------------------------------------------
 
 def weekly_top_categories_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -244,3 +267,7 @@ def category_leader_channels_weekly_job(spark: SparkSession, root: str) -> DataF
 
 def category_rank_history_job(spark: SparkSession, root: str) -> DataFrame:
     return category_rank_history(tables.videos(spark, root), tables.categories(spark, root))
+
+
+def polish_audio_share_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    return polish_audio_share_by_category(tables.videos(spark, root), tables.categories(spark, root))
