@@ -2,6 +2,7 @@
 brute-force readings of the same Parquet files and against the reports
 that compose them."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from compare import assert_same_rows, rows_of_spark
 from conftest import data_dir
+from landed import channel_item, channel_response, channel_schema, chart_item, chart_response, chart_schema
 from trendline.plans import daily, ingest, steps
 from trendline.sources import tables
 
@@ -88,3 +90,21 @@ def test_daily_post_text_has_one_post_per_day_and_category(spark):
     out = steps.daily_post_text_job(spark, data_dir("odd"))
     assert out.count() == out.select("video_captured_at", "category_name").distinct().count()
     assert out.where("text IS NULL").count() == 0
+
+
+def test_fill_defaults_names_each_absent_field(spark):
+    day = dt.date(2024, 4, 1)
+    # Made-up responses: item 1 lacks both languages, item 2 both counters,
+    # item 3 is NULL; the channel lookup has no country.
+    chart = spark.createDataFrame([chart_response(1, day, [
+        chart_item("v1", absent=["snippet.defaultLanguage", "snippet.defaultAudioLanguage"]),
+        chart_item("v2", absent=["statistics.likeCount", "statistics.commentCount"]),
+        None])], chart_schema(spark))
+    channel = spark.createDataFrame([channel_response(10, "c1", day, [channel_item("c1", country=None)])],
+                                    channel_schema(spark))
+    got = sorted(tuple(r) for r in steps.fill_defaults(chart, channel).collect())
+    assert got == [("channel", 10, 1, "channel_market", "None"),
+                   ("chart", 1, 1, "default_audio_language", ""),
+                   ("chart", 1, 1, "default_language", ""),
+                   ("chart", 1, 2, "video_comments", "0"),
+                   ("chart", 1, 2, "video_likes", "0")]
