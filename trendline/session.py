@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,35 +54,29 @@ def build_session(app_name: str = "trendline", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder that ``spark.checkpoint.dir`` names.
 
     On a cluster this folder must be on shared storage; jobs never invent a
     machine-local one there. Only a local-mode session without the setting
-    gets a fresh temporary folder, which is then registered for checkpoints.
+    gets a fresh temporary folder, registered once for the whole session.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for jobs that "
                 "write tables or checkpoints")
         root = tempfile.mkdtemp(prefix="trendline-")
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return sc.getCheckpointDir()
 
 
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
+    """A new, unique path under the checkpoint root for one job run; the
+    writer that uses it creates the folder."""
     base = checkpoint_root(spark)
-    path = f"{base.rstrip('/')}/trendline-work/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/trendline-work/{job}-{uuid.uuid4().hex[:12]}"
