@@ -66,8 +66,8 @@ class Index:
         self.known, held = np.unique(np.concatenate([*self.sets, grams[:0]]), return_counts=True)
         self._rare = 1 + np.log(max(len(used), 1))
         self._weights = self._rare - np.log(held)
-        self.totals = np.array([self.weigh(s)[0].sum() for s in self.sets])
-        bits = np.array([self.weigh(s)[0] @ _signs(s) > 0 for s in self.sets]).reshape(-1, BITS)
+        self.totals = np.array([self.weigh(s)[0].sum() for s in self.sets], float)
+        bits = np.array([self.weigh(s)[0] @ _signs(s) > 0 for s in self.sets], bool).reshape(-1, BITS)
         self.prints = np.packbits(bits, axis=1)
         self._tables = []
         for values in self.prints.copy().view(np.uint16).T.astype(np.int64):

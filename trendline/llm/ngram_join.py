@@ -46,6 +46,10 @@ class Rule:
     words: int
     percent: int
 
+    def __post_init__(self):
+        if not 50 < self.percent <= 100:  # else sets that link might share too few n-grams for a subset
+            raise ValueError(f"percent must be above 50 and at most 100, not {self.percent}")
+
     def needed(self, size):
         """Common n-grams that a set of ``size`` has with any set it links to, at least."""
         return -(-self.percent * size // 100)

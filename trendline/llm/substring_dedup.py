@@ -95,9 +95,46 @@ def _cut_out(length: int):
     return run
 
 
-def _repeated(pieces: list[bytes], at: list[int], strings: list[int], length: int) -> list[np.ndarray]:
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the common start of two byte strings, by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def _reach(sides: list[bytes]) -> np.ndarray:
+    """How far each string agrees with the one most like it from its start."""
+    order = sorted(range(len(sides)), key=sides.__getitem__)
+    near = np.array([0, *(_common(sides[a], sides[b]) for a, b in zip(order, order[1:])), 0])
+    out = np.zeros(len(sides), np.int64)
+    out[order] = np.maximum(near[1:], near[:-1])
+    return out
+
+
+def repeated_in(pieces: list[bytes], at: list[int], strings: list[int], length: int) -> list[np.ndarray]:
     """For places of one anchor, at ``at`` in each piece: which of the first
-    ``strings`` strings of each piece also stand in another one."""
+    ``strings`` strings of each piece also stand in another one.
+
+    Bytes past the point where a piece agrees with no other are left out of the
+    suffix array: no string that reaches them can be repeated.
+    """
+    found = [np.zeros(n, bool) for n in strings]
+    left = _reach([p[:a][::-1] for p, a in zip(pieces, at)])
+    right = _reach([p[a:] for p, a in zip(pieces, at)])
+    begin = np.array(at) - left
+    count = np.minimum(np.array(strings), np.array(at) + right - length + 1) - begin
+    used = np.flatnonzero(count > 0)
+    if len(used) > 1:
+        cut = [pieces[i][begin[i]:at[i] + right[i]] for i in used]
+        for i, flags in zip(used, _repeated(cut, left[used].tolist(), count[used].tolist(), length)):
+            found[i][begin[i]:begin[i] + len(flags)] = flags
+    return found
+
+
+def _repeated(pieces: list[bytes], at: list[int], strings: list[int], length: int) -> list[np.ndarray]:
+    """``repeated_in`` for pieces without useless ends."""
     before = len(commonprefix([p[:a][::-1] for p, a in zip(pieces, at)]))
     after = len(commonprefix([p[a:] for p, a in zip(pieces, at)]))
     symbols, owner, start = [], [], []
@@ -141,7 +178,7 @@ def _sort_places(length: int):
         return zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1)
 
     def solve(rows: list[dict]) -> list[tuple]:
-        found = _repeated([r["piece"] for r in rows], [r["at"] - r["first"] for r in rows],
+        found = repeated_in([r["piece"] for r in rows], [r["at"] - r["first"] for r in rows],
                           [r["last"] - r["first"] + 1 for r in rows], length)
         return [(r["text_key"], r["n_bytes"], r["first"] + int(a), r["first"] + int(b))
                 for r, flags in zip(rows, found) if r["single"] for a, b in runs(flags)]

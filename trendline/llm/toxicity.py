@@ -98,7 +98,8 @@ def _count_terms(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, target in zip(frame["text"], frame["target"]):
             counts[int(target)].update(_terms(folded(text)))
     for target, found in counts.items():
-        yield pd.DataFrame({"term": list(found), "toxic": target, "n": list(found.values())})
+        if found:
+            yield pd.DataFrame({"term": list(found), "toxic": target, "n": list(found.values())})
 
 
 def _contexts(automaton: ahocorasick.Automaton):
@@ -116,7 +117,8 @@ def _contexts(automaton: ahocorasick.Automaton):
                     if end + 1 < len(line):
                         seen.add(line[start:line.index(" ", end + 1) + 1])
                 rows += [(phrase, int(target)) for phrase in seen]
-            yield pd.DataFrame(rows, columns=["phrase", "toxic"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["phrase", "toxic"])
     return run
 
 
