@@ -149,26 +149,27 @@ def _repeated(pieces: list[bytes], at: list[int], strings: list[int], length: in
     owner, start = np.concatenate(owner)[order], np.concatenate(start)[order]
     offsets = np.cumsum([0, *map(len, pieces)])
     hashes = textscan.Spans(np.frombuffer(b"".join(pieces), np.uint8)).windows(length)
-    found = [np.zeros(n, bool) for n in strings]
-    count = np.array(strings)
-    shared = np.array([a - before for a in at])
+    count, shared = np.array(strings), np.array(at) - before
+    found = np.zeros(count.sum(), bool)
+    flags = np.cumsum(count) - count
 
-    def compare(who: np.ndarray, begin: np.ndarray) -> None:
-        """Mark neighbours in the order whose strings at ``begin`` are equal."""
+    def compare(who: np.ndarray, begin: np.ndarray, turn: np.ndarray) -> None:
+        """Mark neighbours of one turn whose strings at ``begin`` are equal."""
         valid = begin < count[who]
-        who, begin = who[valid], begin[valid]
+        who, begin, turn = who[valid], begin[valid], turn[valid]
         own = hashes[offsets[who] + begin]
-        equal = own[1:] == own[:-1]
-        for w, b in zip(who[np.append(equal, False) | np.insert(equal, 0, False)] if len(own) else [],
-                        begin[np.append(equal, False) | np.insert(equal, 0, False)] if len(own) else []):
-            found[w][b] = True
+        equal = np.zeros(len(own) + 1, bool)
+        equal[1:-1] = (own[1:] == own[:-1]) & (turn[1:] == turn[:-1])
+        marked = equal[1:] | equal[:-1]
+        found[flags[who[marked]] + begin[marked]] = True
 
     lead = (start >= 0) & (start < shared[owner])
-    compare(owner[lead], start[lead])
+    compare(owner[lead], start[lead], np.zeros(lead.sum(), np.int64))
     by_core = owner[start == shared[owner]]
-    for step in range(before + 1):  # strings that begin in what all have in common
-        compare(by_core, shared[by_core] + step)
-    return found
+    steps = np.repeat(np.arange(before + 1), len(by_core))  # strings that begin in what all have in common
+    who = np.tile(by_core, before + 1)
+    compare(who, shared[who] + steps, steps)
+    return np.split(found, flags[1:])
 
 
 def _sort_places(length: int):
