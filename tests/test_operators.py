@@ -110,3 +110,13 @@ def test_approx_quantiles_rank_within_one_percent(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 0)
+
+
+def test_every_rank_appears_once_with_a_payload(spark):
+    df = spark.range(1_000_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), "id",
+                                       F.repeat(F.lit("x"), 40).alias("payload"))
+    ranked = rank_within(df, ["g"], [desc("v"), asc("id")], "rank")
+    got = {r.g: (r.n, r.distinct, r.low, r.high) for r in ranked.groupBy("g").agg(
+        F.count("*").alias("n"), F.countDistinct("rank").alias("distinct"), F.min("rank").alias("low"),
+        F.max("rank").alias("high")).collect()}
+    assert got == {g: (n, n, 1, n) for g, n in ((0, 333_334), (1, 333_333), (2, 333_333))}

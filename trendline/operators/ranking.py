@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendline.session import fresh_work_dir
+
 
 @dataclass(frozen=True)
 class Order:
@@ -98,7 +100,9 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Order],
     Rows are range-partitioned on (partition, order) and sorted inside each
     partition, so a big group spreads over many tasks. Each task's position of
     a row plus the count of the group's rows in earlier partitions gives its
-    rank. ``order`` must be a total order within a group for ranks to be
+    rank. The rows are laid out once and written to the shared work folder with
+    their places, because Spark may lay out each use of a range partition
+    differently. ``order`` must be a total order within a group for ranks to be
     stable across retries.
     """
     sort_cols = [F.col(c).asc_nulls_first() for c in partition] + [o.spark() for o in order]
@@ -106,6 +110,9 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Order],
     tagged = (laid.withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    path = fresh_work_dir(df.sparkSession, "ranked")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy(*partition, "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*partition).orderBy("_pid") \

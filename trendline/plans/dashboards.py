@@ -4,8 +4,6 @@ histories."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,10 @@ from trendline.functions.numbers import ratio
 from trendline.functions.text import WHITESPACE_CLASS
 from trendline.operators.ranking import asc, desc, rank_within
 from trendline.plans.videos import snapshot_dedup
-from trendline.session import checkpoint_root
 from trendline.sources import tables
 
-# Relative standard deviation of the distinct-count sketches, and the
-# estimate below which a week is recounted exactly.
-REACH_RSD = 0.01
-EXACT_BELOW = 200
+# log2 of the entries a distinct-count sketch keeps: exact up to as many, within 3 % beyond.
+REACH_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
 
 
@@ -79,38 +74,15 @@ def category_engagement_weekly(videos: DataFrame, categories: DataFrame) -> Data
                       ratio(F.col("_comments"), F.col("_views")).alias("comment_rate"))
 
 
-def approx_weekly_reach(videos: DataFrame, rsd: float = REACH_RSD,
-                        exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct channels and videos per Sunday week from HyperLogLog sketches.
+def approx_weekly_reach(videos: DataFrame, entries: int = REACH_ENTRIES) -> DataFrame:
+    """Distinct channels and videos per Sunday week from theta sketches.
 
-    Sketches are merged map-side, so a week costs a few kilobytes of shuffle
-    whatever its size. The sketch result is computed once and kept on the
-    checkpoint folder; weeks whose estimate is under ``exact_below`` are
-    then recounted exactly, reading only those weeks' days.
+    Sketches are merged map-side, so a week costs a bounded amount of shuffle
+    whatever its size. Counts up to ``2 ** entries`` are exact.
     """
-    weekly = videos.select(week_start(F.col("video_captured_at")).alias("week_start"),
-                           "video_captured_at", "channel_id", "video_id")
-    checkpoint_root(videos.sparkSession)
-    approx = weekly.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("channel_id", rsd).alias("_ac"),
-        F.approx_count_distinct("video_id", rsd).alias("_av")).checkpoint(eager=True)
-    small = [r[0] for r in approx.where((F.col("_ac") < exact_below) | (F.col("_av") < exact_below))
-             .select("week_start").collect()]
-    if small:
-        in_small = None
-        for ws in small:
-            cond = F.col("video_captured_at").between(F.lit(ws), F.lit(ws + dt.timedelta(days=6)))
-            in_small = cond if in_small is None else in_small | cond
-        exact = (weekly.where(in_small).groupBy("week_start")
-                 .agg(F.countDistinct("channel_id").alias("_ec"), F.countDistinct("video_id").alias("_ev")))
-        joined = approx.join(exact, "week_start", "left")
-    else:
-        joined = approx.withColumn("_ec", F.lit(None).cast("long")).withColumn("_ev", F.lit(None).cast("long"))
-    channels = F.when(F.col("_ac") < exact_below, F.col("_ec")).otherwise(F.col("_ac"))
-    vids = F.when(F.col("_av") < exact_below, F.col("_ev")).otherwise(F.col("_av"))
-    return joined.select("week_start", "rows", channels.cast("double").alias("channels"),
-                         vids.cast("double").alias("videos"))
+    distinct = lambda column: F.theta_sketch_estimate(F.theta_sketch_agg(column, entries)).cast("double")
+    return videos.groupBy(week_start(F.col("video_captured_at")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rows"), distinct("channel_id").alias("channels"), distinct("video_id").alias("videos"))
 
 
 def approx_view_quantiles(videos: DataFrame, categories: DataFrame,

@@ -76,39 +76,40 @@ def landed_chart_positions(chart: DataFrame, region: str = REGION, n: int = CHAR
         F.min("fetched_at").alias("first_fetched_at"))
 
 
-def _daily_positions(chart: DataFrame, region: str, n: int) -> DataFrame:
-    """One row per listed video and capture day: best position, channel,
+def _daily_positions(chart: DataFrame) -> DataFrame:
+    """One row per region, listed video and capture day: best position, channel,
     largest readable view count, and the best position on the previous
     calendar day (NULL when not listed then).
 
     Items are reduced to one row per video and day before the previous-day
     join, which matches on the shifted day instead of sorting a window.
     """
-    items = chart_items(chart_fetches(chart, region))
-    listed = items.where((F.col("item_pos") <= n) & F.col("item").isNotNull()
-                         & F.col("item.id").isNotNull())
-    per_day = listed.groupBy(F.col("item.id").alias("video_id"), "capture_date").agg(
+    regions = chart.withColumn("region", F.upper("region"))
+    first = regions.groupBy("region", "capture_date", "etag").agg(F.min("response_id").alias("response_id"))
+    items = chart_items(regions.join(first.select("response_id"), "response_id", "left_semi"))
+    listed = items.where(F.col("item").isNotNull() & F.col("item.id").isNotNull())
+    per_day = listed.groupBy("region", F.col("item.id").alias("video_id"), "capture_date").agg(
         F.min("item_pos").alias("best_position"),
         F.min("item.snippet.channelId").alias("channel_id"),
         F.max(parse_counter(F.col("item.statistics.viewCount"))).alias("video_views"))
-    prev = per_day.select("video_id", F.date_add("capture_date", 1).alias("capture_date"),
+    prev = per_day.select("region", "video_id", F.date_add("capture_date", 1).alias("capture_date"),
                           F.col("best_position").alias("prev_position"))
-    return per_day.join(prev, ["video_id", "capture_date"], "left")
+    return per_day.join(prev, ["region", "video_id", "capture_date"], "left")
 
 
-def video_peak_position_history(chart: DataFrame, region: str = REGION, n: int = CHART_SIZE) -> DataFrame:
-    """Per video and landed capture day: its best chart position, the views
+def video_peak_position_history(chart: DataFrame) -> DataFrame:
+    """Per region, video and landed capture day: its best chart position, the views
     the chart reported for it that day (largest readable count), its best
     position on the previous calendar day (NULL when it was not listed) and
     how many places it climbed, to relate rank and views."""
-    joined = _daily_positions(chart, region, n)
-    return joined.select("video_id", "capture_date", "best_position", "prev_position",
+    joined = _daily_positions(chart)
+    return joined.select("region", "video_id", "capture_date", "best_position", "prev_position",
                          (F.col("prev_position") - F.col("best_position")).cast("int").alias("climb"),
                          "video_views")
 
 
-def channel_rank_volatility(chart: DataFrame, region: str = REGION, n: int = CHART_SIZE) -> DataFrame:
-    """Per channel and Sunday-to-Saturday week of landed fetches: how many
+def channel_rank_volatility(chart: DataFrame) -> DataFrame:
+    """Per region, channel and Sunday-to-Saturday week of landed fetches: how many
     (video, day) listings it had, its best position, how many listings had a
     position the day before, and the mean number of places those moved (up
     or down), NULL when none did. Steady channels hold the top of the chart;
@@ -118,9 +119,9 @@ def channel_rank_volatility(chart: DataFrame, region: str = REGION, n: int = CHA
     per (channel, week), so a channel with many listings costs one partial
     row per task.
     """
-    rows = _daily_positions(chart, region, n).where(F.col("channel_id").isNotNull())
+    rows = _daily_positions(chart).where(F.col("channel_id").isNotNull())
     move = F.abs(F.col("prev_position") - F.col("best_position"))
-    return rows.groupBy("channel_id", week_start(F.col("capture_date")).alias("week_start")).agg(
+    return rows.groupBy("region", "channel_id", week_start(F.col("capture_date")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("listings"),
         F.min("best_position").alias("best_position"),
         F.count("prev_position").alias("moves"),
@@ -326,12 +327,12 @@ def landed_chart_positions_job(spark: SparkSession, root: str, region: str = REG
     return landed_chart_positions(tables.chart_responses(spark, root), region)
 
 
-def video_peak_position_history_job(spark: SparkSession, root: str, region: str = REGION) -> DataFrame:
-    return video_peak_position_history(tables.chart_responses(spark, root), region)
+def video_peak_position_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return video_peak_position_history(tables.chart_responses(spark, root))
 
 
-def channel_rank_volatility_job(spark: SparkSession, root: str, region: str = REGION) -> DataFrame:
-    return channel_rank_volatility(tables.chart_responses(spark, root), region)
+def channel_rank_volatility_job(spark: SparkSession, root: str) -> DataFrame:
+    return channel_rank_volatility(tables.chart_responses(spark, root))
 
 
 def region_overlap_daily_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trendline import schemas
 from trendline.plans.ingest import REGION, landed_days, resolve_tracking
-from trendline.sinks.store import REPLACE_DAY, SnapshotStore
+from trendline.sinks.store import SnapshotStore
 from trendline.sources.landed import (CHANNEL_COLUMNS, VIDEO_COLUMNS, chart_fetches, chart_items,
                                       flatten_chart_items)
 
@@ -44,8 +44,7 @@ def _check_strict(store: SnapshotStore, chart: DataFrame, channel: DataFrame, re
     """Raise before anything is written when any landed item of ``days`` is
     rejected or any tracked channel has no valid lookup."""
     in_days = F.col("capture_date").isin(days)
-    reloaded = store.loaded(CHANNELS).where(F.col(schemas.CHANNEL_DAY).isin(days))
-    history = store.read(CHANNELS).exceptAll(reloaded).select("channel_id").distinct()
+    history = store.without_loads(CHANNELS, days).select("channel_id").distinct()
     tracking = resolve_tracking(history, chart.where(in_days), channel, region, days)
     asked = channel.select("capture_date", F.col("requested_id").alias("channel_id"))
     missing = tracking.tracked.join(asked, ["capture_date", "channel_id"], "left_anti")
@@ -84,32 +83,28 @@ def daily_ingest(store: SnapshotStore, chart: DataFrame, channel: DataFrame,
     rejected = candidates.where(F.size("reasons") > 0)
     if strict:
         _check_strict(store, chart, channel, region, days, rejected)
-    store.load_days(valid, VIDEOS, days, schemas.VIDEO_CLUSTERING)
-    store.write(rejected, CHART_REJECTS, REPLACE_DAY)
+    written = store.load_days(valid, VIDEOS, days, schemas.VIDEO_CLUSTERING)
+    store.replace_days(rejected, CHART_REJECTS, days)
 
     # Tracking reads the videos just written. The channel history leaves out
     # the rows an earlier load wrote for these days, so a rerun sees what the
     # first run saw.
-    written = store.loaded(VIDEOS).where(F.col(schemas.VIDEO_DAY).isin(days))
-    reloaded = store.loaded(CHANNELS).where(F.col(schemas.CHANNEL_DAY).isin(days))
-    history = store.stage(store.read(CHANNELS).exceptAll(reloaded).select("channel_id").distinct(),
-                          "tracked-history")
+    history = store.stage(store.without_loads(CHANNELS, days).select("channel_id").distinct(), "tracked-history")
     charted = written.select(F.lit(region).alias("region"),
                              F.col(schemas.VIDEO_DAY).alias("capture_date"), "channel_id")
     tracking = resolve_tracking(history, chart.where(in_days), channel, region, days,
                                 charting=charted.select("capture_date", "channel_id").distinct())
     snapshots = tracking.tracked_responses.where(F.col("_valid")).select(*CHANNEL_COLUMNS)
     channel_rejects = tracking.tracked_responses.where(~F.col("_valid"))
-    store.load_days(snapshots, CHANNELS, days)
-    store.write(channel_rejects, CHANNEL_REJECTS, REPLACE_DAY)
+    looked_up = store.load_days(snapshots, CHANNELS, days)
+    store.replace_days(channel_rejects, CHANNEL_REJECTS, days)
 
     asked = channel.select("capture_date", F.col("requested_id").alias("channel_id"))
     missing = tracking.tracked.join(asked, ["capture_date", "channel_id"], "left_anti")
     parts = [
         _counts(written, schemas.VIDEO_DAY, "videos_written"),
         _counts(store.read(CHART_REJECTS).where(in_days), "capture_date", "videos_rejected"),
-        _counts(store.loaded(CHANNELS).where(F.col(schemas.CHANNEL_DAY).isin(days)),
-                schemas.CHANNEL_DAY, "channels_written"),
+        _counts(looked_up, schemas.CHANNEL_DAY, "channels_written"),
         _counts(store.read(CHANNEL_REJECTS).where(in_days), "capture_date", "channels_rejected"),
         _counts(missing, "capture_date", "channels_missing"),
     ]

@@ -8,7 +8,6 @@ lost executor's task is retried without leaving partial files behind.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 
@@ -20,12 +19,6 @@ APPEND = "append"
 REPLACE_DAY = "replace_day"
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 class SnapshotStore:
     """Day-partitioned Parquet tables under ``root``."""
 
@@ -38,9 +31,6 @@ class SnapshotStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        local = _local(self.path(name))
-        if local is not None:
-            return os.path.isdir(local)
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,7 +41,7 @@ class SnapshotStore:
         self._schemas[name] = (schema, day)
         if not self.exists(name):
             empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("overwrite").partitionBy(day).parquet(self.path(name))
+            empty.write.mode("ignore").partitionBy(day).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         schema, day = self._schemas[name]
@@ -77,35 +67,50 @@ class SnapshotStore:
         else:
             raise ValueError(f"unknown write mode {mode!r}")
 
+    def replace_days(self, rows: DataFrame, name: str, days: Sequence,
+                     cluster_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of ``days``, also of days without a row."""
+        _, day = self._schemas[name]
+        self.write(rows, name, REPLACE_DAY, cluster_by)
+        filled = {r[0] for r in rows.select(day).distinct().collect()}
+        stored = {r[0] for r in self.read(name).where(F.col(day).isin(list(days))).select(day).distinct().collect()}
+        for emptied in stored & set(days) - filled:
+            schema = T.StructType([f for f in self._schemas[name][0].fields if f.name != day])
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path(name)}/{day}={emptied}")
+
     def load_days(self, rows: DataFrame, name: str, days: Sequence,
-                  cluster_by: Sequence[str] = ()) -> None:
+                  cluster_by: Sequence[str] = ()) -> DataFrame:
         """Write a load's rows for ``days`` so that the table holds its earlier
-        rows plus exactly the rows of the latest load of each day.
-
-        A ledger table keeps each day's loaded rows (with one marker row per
-        day, so an empty load still replaces the day's ledger). A rerun takes
-        the day's current rows minus the previous load (a multiset
-        difference), adds the new rows, stages the result and only then
-        overwrites those day partitions, so nothing is overwritten while it
-        is being read.
+        rows plus exactly the rows of the latest load of each day; return them.
+
+        Before the first load of a day, a side table keeps the rows that the
+        day already had, with one marker row. Every load then writes those rows
+        and its own. Each step gives the same result when it is repeated, so a
+        load that was stopped anywhere can simply run again.
         """
         schema, day = self._schemas[name]
         names = schema.fieldNames()
-        ledger, ledger_schema = self._ledger(name)
-        in_days = F.col(day).isin(list(days))
-        new = self.stage(rows.select(*names).where(in_days), f"{name}-new", schema, day)
-        current = self.read(name).where(in_days)
-        previous = self.loaded(name).where(in_days)
-        content = current.exceptAll(previous).unionByName(new)
-        if cluster_by:
-            content = content.sortWithinPartitions(day, *cluster_by)
-        staged = self.stage(content, f"{name}-content", schema, day)
-        self.write(staged, name, REPLACE_DAY, cluster_by)
-        markers = self.spark.createDataFrame([(d,) for d in days], f"{day} date").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != day],
-            F.col(day), F.lit(True).alias("_marker"))
-        entries = new.withColumn("_marker", F.lit(False)).unionByName(markers.select(*ledger_schema.fieldNames()))
-        self.write(entries, ledger, REPLACE_DAY)
+        new = self.stage(rows.select(*names).where(F.col(day).isin(list(days))), f"{name}-new", schema, day)
+        earlier, earlier_schema = self._earlier(name)
+        kept = {r[0] for r in self.read(earlier).where("_marker").select(day).distinct().collect()}
+        first = [d for d in days if d not in kept]
+        if first:
+            markers = self.spark.createDataFrame([(d,) for d in first], f"{day} date").select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != day],
+                F.col(day), F.lit(True).alias("_marker"))
+            had = self.read(name).where(F.col(day).isin(first)).withColumn("_marker", F.lit(False))
+            self.write(had.unionByName(markers.select(*earlier_schema.fieldNames())), earlier, REPLACE_DAY)
+        before = self.read(earlier).where(~F.col("_marker") & F.col(day).isin(list(days))).select(*names)
+        self.replace_days(before.unionByName(new), name, days, cluster_by)
+        return new
+
+    def without_loads(self, name: str, days: Sequence) -> DataFrame:
+        """The table as it was before any load of ``days``."""
+        schema, day = self._schemas[name]
+        earlier = self.read(self._earlier(name)[0]).where(F.col(day).isin(list(days)))
+        loaded = [r[0] for r in earlier.where("_marker").select(day).distinct().collect()]
+        others = self.read(name).where(~F.col(day).isin(loaded)) if loaded else self.read(name)
+        return others.unionByName(earlier.where(~F.col("_marker")).select(*schema.fieldNames()))
 
     def stage(self, df: DataFrame, label: str, schema: T.StructType | None = None,
               day: str | None = None) -> DataFrame:
@@ -123,18 +128,12 @@ class SnapshotStore:
         back = reader.parquet(path)
         return back.select(*schema.fieldNames()) if schema is not None else back
 
-    def _ledger(self, name: str) -> tuple[str, T.StructType]:
+    def _earlier(self, name: str) -> tuple[str, T.StructType]:
         schema, day = self._schemas[name]
-        ledger = f"_loaded_{name}"
-        ledger_schema = T.StructType(schema.fields + [T.StructField("_marker", T.BooleanType())])
-        self.ensure(ledger, ledger_schema, day)
-        return ledger, ledger_schema
-
-    def loaded(self, name: str) -> DataFrame:
-        """Rows the latest load of each day wrote into table ``name``."""
-        ledger, _ = self._ledger(name)
-        schema, _ = self._schemas[name]
-        return self.read(ledger).where(~F.col("_marker")).select(*schema.fieldNames())
+        earlier = f"_earlier_{name}"
+        earlier_schema = T.StructType(schema.fields + [T.StructField("_marker", T.BooleanType())])
+        self.ensure(earlier, earlier_schema, day)
+        return earlier, earlier_schema
 
     def seed(self, name: str, rows: DataFrame, schema: T.StructType, day: str) -> None:
         """Create a table holding ``rows`` (used to start a store from an export)."""
