@@ -8,9 +8,10 @@ too many, by scanning the inverted lists of single n-grams. The boundary between
 them is the size at which the two costs, counted over the corpus, are lowest.
 
 Groups of copies don't turn into all their pairs. Equal sets are one class. Each
-inverted list first links its members to one centre; only members of a list that
-are in different groups after that are compared with each other. Every candidate
-is verified on the whole sets, so the groups are those of the full join.
+inverted list first links its members to one centre, and a set meets the centre
+it shares most lists with before the others. Only members of a list that are in
+different groups after that are compared with each other. Every candidate is
+verified on the whole sets, so the groups are those of the full join.
 
 Defined results: a NULL, empty or wordless text has an empty set and is alone;
 rows that repeat an id are separate members of one component; a NULL id never
@@ -225,15 +226,23 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     centres = shared.where((F.col("set_id") == F.col("centre.set_id")) & (level > SPREAD)).withColumn(
         "centre", F.first(F.struct("set_id", "n")).over(Window.partitionBy("key").orderBy(*first)))
     fits = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    pairs = (shared.unionByName(centres).where((F.col("set_id") != F.col("centre.set_id")) & fits(F.col("n"), F.col("centre.n")))
-             .select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b"))
-             .distinct())
-    pairs = staged(pairs, "ngram-pairs")
+    often = Window.partitionBy("a").orderBy(F.desc("lists"), "b")
+    pairs = staged(shared.unionByName(centres)
+                   .where((F.col("set_id") != F.col("centre.set_id")) & fits(F.col("n"), F.col("centre.n")))
+                   .groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).agg(F.count("*").alias("lists"))
+                   .withColumn("closest", F.row_number().over(often) == 1), "ngram-pairs")
 
     wanted = shared.select("set_id").distinct()
     held = staged(texts.select("text").mapInArrow(_classes(rule, order), "set_id long, text string")
                   .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram-texts")
-    links = staged(linked(pairs, held, rule), "ngram-links")
+    # Each set first meets the centre it shares most lists with; its other
+    # centres can only add something where that left the two apart.
+    links = staged(linked(pairs.where("closest"), held, rule), "ngram-links")
+    labels = connected(links)
+    label = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
+    apart = (pairs.where("NOT closest").join(label("a"), "a", "left").join(label("b"), "b", "left")
+             .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
+    links = links.unionByName(staged(linked(apart, held, rule), "ngram-links"))
     labels = connected(links)
 
     # Lists whose members are still in different groups: compare across groups.
@@ -244,7 +253,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     right = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "label")])
     across = (left.join(right, "key").where((F.col("label") < F.col("label_b")) & fits(F.col("n"), F.col("n_b")))
               .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
-              .distinct().join(pairs, ["a", "b"], "left_anti"))
+              .distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = staged(linked(across, held, rule), "ngram-links")
     if not more.isEmpty():
         labels = connected(links.unionByName(more))
