@@ -10,8 +10,9 @@ them is the size at which the two costs, counted over the corpus, are lowest.
 Groups of copies don't turn into all their pairs. Equal sets are one class. Each
 inverted list first links its members to one centre, and a set meets the centre
 it shares most lists with before the others. Only members of a list that are in
-different groups after that are compared with each other. Every candidate is
-verified on the whole sets, so the groups are those of the full join.
+different groups after that are compared with each other, and only where the
+sketches of their sets allow a link. Every candidate is verified on the whole
+sets, so the groups are those of the full join.
 
 Defined results: a NULL, empty or wordless text has an empty set and is alone;
 rows that repeat an id are separate members of one component; a NULL id never
@@ -25,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendline.llm import textscan
@@ -38,6 +39,7 @@ FREQUENT = 200_000  # most frequent n-grams whose order is taken from counts
 REPEATED = 3  # times an n-gram occurs in a batch before it counts as frequent
 PAIR_COST = 4  # cost of comparing two sets, in index entries
 LARGEST = 4096  # sets from this size on are always large
+SKETCH = 8  # 64-bit words in the sketch of a set
 SPREAD = 12  # log2 of the count from which an inverted list is split
 
 
@@ -59,6 +61,11 @@ class Rule:
         """Length of the ordered start in which two linked sets share ``shared`` n-grams."""
         return size - self.needed(size) + shared
 
+    def may_link(self, bits: tuple[str, str], sizes: tuple[str, str]) -> Column:
+        """False only for sets whose sketches differ in more bits than linked sets have n-grams apart."""
+        differ = sum((F.bit_count(F.get(bits[0], F.lit(i)).bitwiseXOR(F.get(bits[1], F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+        return differ * (100 + self.percent) <= (F.col(sizes[0]) + F.col(sizes[1])) * (100 - self.percent)
+
 
 @dataclass
 class Order:
@@ -130,6 +137,12 @@ def corpus_order(texts: DataFrame, rule: Rule) -> Order:
     return Order(keys[by_key], levels[by_key], int(np.argmin(cost[:-1])))
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """Parity of the number of distinct n-grams that fall on each bit."""
+    odd = np.bincount((grams % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _index(rule: Rule, order: Order):
     """For each text its set's class and size, and the keys it is found by."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +150,7 @@ def _index(rule: Rule, order: Order):
             for part, data, offsets in textscan.chunks(batch):
                 grams, begin = _grams(data, offsets, rule.words)
                 grams = order(grams)
-                classes, sizes, common, keys = [], [], [], []
+                classes, sizes, common, keys, bits = [], [], [], [], []
                 for b, e in zip(begin[:-1], begin[1:]):
                     own = np.unique(grams[b:e])
                     n = len(own)
@@ -152,11 +165,13 @@ def _index(rule: Rule, order: Order):
                     sizes.append(n)
                     common.append(float((own >> np.uint64(58) > 0).mean()) if n else 0.0)
                     keys.append(np.concatenate(found) if found else own[:0])
+                    bits.append(sketch(own))
                 ends = np.cumsum([0, *map(len, keys)])
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "set_id": pa.array(np.array(classes, np.uint64).view(np.int64)),
                     "n_shingles": pa.array(np.array(sizes, np.int64)), "common": pa.array(np.array(common, np.float32)),
-                    "keys": textscan.lists(np.concatenate(keys).view(np.int64), ends)})
+                    "keys": textscan.lists(np.concatenate(keys).view(np.int64), ends),
+                    "bits": textscan.lists(np.concatenate(bits), np.arange(len(bits) + 1) * SKETCH)})
     return run
 
 
@@ -209,7 +224,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     order = corpus_order(texts.select("text"), rule)
     index = staged(texts.mapInArrow(
-        _index(rule, order), "doc_id long, set_id long, n_shingles long, common float, keys array<long>"), "ngram-index")
+        _index(rule, order), "doc_id long, set_id long, n_shingles long, common float, keys array<long>, bits array<long>"), "ngram-index")
 
     # One member per class, spread over parts where a list is very long.
     lists = (index.where(F.size("keys") > 0).dropDuplicates(["set_id"])
@@ -249,9 +264,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     grouped = shared.select("key", "set_id", "n").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("label", F.coalesce("label", "set_id"))
     mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    left = staged(grouped.join(mixed.select("key"), "key", "left_semi"), "ngram-mixed")
-    right = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "label")])
-    across = (left.join(right, "key").where((F.col("label") < F.col("label_b")) & fits(F.col("n"), F.col("n_b")))
+    sketches = index.where(F.size("keys") > 0).select("set_id", "bits").dropDuplicates(["set_id"])
+    left = staged(grouped.join(mixed.select("key"), "key", "left_semi").join(sketches, "set_id"), "ngram-mixed")
+    right = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "label", "bits")])
+    across = (left.join(right, "key").where((F.col("label") < F.col("label_b")) & fits(F.col("n"), F.col("n_b"))
+                                            & rule.may_link(("bits", "bits_b"), ("n", "n_b")))
               .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
               .distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = staged(linked(across, held, rule), "ngram-links")
