@@ -225,8 +225,9 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     """Where repeated strings start: ranges ``first`` to ``last`` for each of ``TEXT``."""
     found = texts.mapInArrow(_anchors(length), "core long, around long, text_key long, n_bytes int, "
                                                "first int, last int, at int")
-    cores = found.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")) \
-        .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("differ"))
+    # Written first: Spark can split a very common anchor only if the join doesn't also aggregate.
+    cores = staged(found.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
+                   .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("differ")), "anchor-counts")
     places = staged(found.join(cores, "core"), "anchor-places")
     ranges = [*TEXT, "first", "last"]
     alike = places.where(~F.col("differ")).select(*ranges)
