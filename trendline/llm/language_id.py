@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trendline.llm import textscan
 from trendline.llm.sampling import bounded_sample, fold, read_corpus
+from trendline.llm.staging import staged
 
 LONGEST = 5  # characters of the longest n-gram
 UNKNOWN = "und"
@@ -88,15 +89,21 @@ def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(texts: DataFrame) -> Model:
     """Learn the tables from ``texts`` (``text``, ``lang``), a bounded set.
 
-    Only the ``TABLE_ROWS`` most frequent entries of each language and length
-    reach the driver, so the model's size doesn't depend on the corpus.
+    Only the most frequent entries of each language and length reach the driver,
+    at most ``TABLE_ROWS``, so the model's size doesn't depend on the corpus.
+    Entries that occur equally often stay or go together.
     """
-    found = (texts.where("text IS NOT NULL AND lang IS NOT NULL")
-             .select(F.col("text").cast("string"), F.col("lang").cast("string"))
-             .mapInArrow(_counts, "lang string, length int, hash long, n long")
-             .groupBy("lang", "length", "hash").agg(F.sum("n").alias("n")))
-    by_count = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "hash")
-    top = found.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= TABLE_ROWS).toPandas()
+    found = staged(texts.where("text IS NOT NULL AND lang IS NOT NULL")
+                   .select(F.col("text").cast("string"), F.col("lang").cast("string"))
+                   .mapInArrow(_counts, "lang string, length int, hash long, n long")
+                   .groupBy("lang", "length", "hash").agg(F.sum("n").alias("n")), "word-counts")
+    # The window runs over one row per distinct count, never over the entries;
+    # ``least`` has one row per language and length, of a bounded sample.
+    down = Window.partitionBy("lang", "length").orderBy(F.desc("n"))
+    least = (found.groupBy("lang", "length", "n").agg(F.count("*").alias("entries"))
+             .withColumn("above", F.sum("entries").over(down)).where(F.col("above") <= TABLE_ROWS)
+             .groupBy("lang", "length").agg(F.min("n").alias("least")))
+    top = found.join(F.broadcast(least), ["lang", "length"]).where("n >= least").select("lang", "length", "hash", "n").toPandas()
     languages = sorted(top["lang"].unique())
     keys, scores = [], []
     for order in range(LONGEST + 1):
