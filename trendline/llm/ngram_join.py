@@ -191,12 +191,10 @@ def _classes(rule: Rule, order: Order):
 
 def _verify(rule: Rule):
     """Keep the pairs whose whole sets meet the rule."""
-    def sets(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
-        out = []
+    def sets(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
         for _, data, offsets in textscan.chunks(batch, column):
             grams, begin = _grams(data, offsets, rule.words)
-            out += [np.unique(grams[b:e]) for b, e in zip(begin[:-1], begin[1:])]
-        return out
+            yield from (np.unique(grams[b:e]) for b, e in zip(begin[:-1], begin[1:]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20  # text scanned at once; a longer document is scanned alone
+CHUNK_BYTES = 1 << 19  # text scanned at once, at some 50 times its size in memory; a longer document is scanned alone
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20240401).integers(1, 2**63, 256, dtype=np.uint64)
