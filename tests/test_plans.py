@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from trendline.catalog import QUERIES
 
-SINKS = {"post_outbox", "validate_stored_snapshots", "merge_channel_current", "clustered_write"}
+SINKS = {"post_outbox", "validate_stored_snapshots", "merge_channel_current", "clustered_write", "daily_ingest"}
 
 
 def plan(df) -> str:

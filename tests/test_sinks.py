@@ -7,12 +7,14 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fixtures import CHANNELS, VIDEOS, frames
 from landed import channel_item, channel_response, channel_schema, chart_item, chart_response, chart_schema
 from trendline import schemas
+from trendline.__main__ import main
 from trendline.plans import channels as channel_plans
 from trendline.sinks import jobs
 from trendline.sinks.ingest import CHANNELS as CHANNEL_TABLE, VIDEOS as VIDEO_TABLE, IngestRejected, daily_ingest
@@ -173,3 +175,30 @@ def test_strict_ingest_loads_a_clean_day(spark, workdir):
     store = SnapshotStore(spark, workdir)
     summary = [tuple(r) for r in daily_ingest(store, chart, channel, strict=True).collect()]
     assert summary == [(d1, 2, 0, 2, 0, 0)]
+
+
+def test_report_of_the_next_day_reads_what_a_load_wrote(spark, workdir):
+    day = dt.date(2024, 1, 8)
+    landed, store, out = (os.path.join(workdir, x) for x in ("landed", "store", "out"))
+    spark.createDataFrame([chart_response(1, day, [chart_item("n1", channel="c1", views="2500")])],
+                          chart_schema(spark)).write.parquet(f"{landed}/chart_responses.parquet")
+    spark.createDataFrame([channel_response(2, "c1", day, [channel_item("c1", name="Nowy", views="70", subs="8", videos="3")])],
+                          channel_schema(spark)).write.parquet(f"{landed}/channel_responses.parquet")
+    _, _, categories, receipts = frames(spark)
+    categories.write.parquet(f"{store}/video_categories.parquet")
+    receipts.write.parquet(f"{store}/post_receipts.parquet")
+    main(["daily_ingest", landed, "--store", store, "--show", "1"])
+    main(["daily_top_posts", store, "--as-of", "2024-01-09", "--out", out])
+    post = spark.read.parquet(out).first()
+    assert (post.video_id, post.video_views, post.channel_name) == ("n1", 2500, "Nowy")
+    # Every column of the channel snapshot, by hand.
+    assert spark.read.parquet(f"{store}/channel_info.parquet").first().asDict() == {
+        "channel_id": "c1", "channel_name": "Nowy", "kind": "youtube#channel",
+        "channel_published": dt.datetime(2020, 1, 1), "channel_logo_url": "https://img/x", "total_views": 70,
+        "channel_market": "PL", "channel_subs": 8, "channel_videos": 3, "channel_description": "opis",
+        "updated_at": day}
+
+
+def test_command_line_refuses_a_run_date_where_there_is_none(workdir):
+    with pytest.raises(SystemExit):
+        main(["daily_video_metrics", workdir, "--as-of", "2024-01-09"])

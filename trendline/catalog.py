@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendline.plans import (categories, channels, daily, dashboards, growth, ingest, posts, quality,
                              rendering, steps, videos)
-from trendline.sinks import jobs
+from trendline.sinks import ingest as loads, jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -117,6 +117,7 @@ QUERIES: dict[str, Job] = {
     "distinct_channels": steps.distinct_channels_job,
     "format_dates": steps.format_dates_job,
     "daily_post_text": steps.daily_post_text_job,
-    # Layout
+    # Loads and layout
+    "daily_ingest": loads.daily_ingest_job,
     "clustered_write": jobs.clustered_write_job,
 }

@@ -134,6 +134,8 @@ def enriched_daily_videos(videos: DataFrame, categories: DataFrame, channels: Da
                        & (F.col("default_audio_language") == language))
     chans = channels.select("channel_id", "channel_name", F.col("kind").alias("channel_kind"),
                             "total_views", "channel_market", "updated_at")
+    # Only the day's channels take part in the join, not the whole history.
+    chans = chans.join(day.select("channel_id").distinct(), "channel_id", "left_semi")
     joined = (day.join(_lookup(categories), "video_category_id", "left")
               .join(chans, "channel_id", "left"))
     return joined.select("video_id", "channel_id", "video_category_id", "category_name",

@@ -12,12 +12,14 @@ depend on it; the streaming load does that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline import schemas
 from trendline.plans.ingest import REGION, landed_days, resolve_tracking
+from trendline.session import fresh_work_dir
 from trendline.sinks.store import SnapshotStore
+from trendline.sources import tables
 from trendline.sources.landed import (CHANNEL_COLUMNS, VIDEO_COLUMNS, chart_fetches, chart_items,
                                       flatten_chart_items)
 
@@ -114,3 +116,10 @@ def daily_ingest(store: SnapshotStore, chart: DataFrame, channel: DataFrame,
         out = out.join(p, "capture_date", "left")
     cols = ["videos_written", "videos_rejected", "channels_written", "channels_rejected", "channels_missing"]
     return out.select("capture_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+def daily_ingest_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load every landed day under ``root`` into the store at ``store_root``,
+    by default a new one."""
+    store = SnapshotStore(spark, store_root or fresh_work_dir(spark, "daily_ingest"))
+    return daily_ingest(store, tables.chart_responses(spark, root), tables.channel_responses(spark, root))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendline.sources.tables import table_path
+
 APPEND = "append"
 REPLACE_DAY = "replace_day"
 
@@ -28,7 +30,8 @@ class SnapshotStore:
         self._schemas: dict[str, tuple[T.StructType, str]] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Where the reports look for the table too, so they can run over a store."""
+        return table_path(self.root, name)
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
