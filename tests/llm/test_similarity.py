@@ -128,6 +128,14 @@ def test_only_lines_of_many_sites_go(documents, prose):
     assert (got[24].text, got[25].text, got[26].text) == (None, "", "All pages say this")
 
 
+def test_shared_lines_go_from_short_pages(documents, prose):
+    shared = [prose(20), prose(20)]
+    texts = ["\n".join([shared[0], f"own {i}", shared[1]]) for i in range(12)] + ["\n \n".join(shared)]
+    got = {r.doc_id: r for r in line_dedup.drop_boilerplate(documents(texts)).collect()}
+    assert all((got[i].text, got[i].lines_removed) == (f"own {i}", 2) for i in range(12))
+    assert (got[12].text, got[12].lines_removed) == (texts[12], 0)
+
+
 def test_lines_of_odd_rows(odd_rows):
     got = line_dedup.drop_boilerplate(odd_rows, min_sites=2)
     assert got.count() == odd_rows.count() and set(odd_rows.columns) < set(got.columns)

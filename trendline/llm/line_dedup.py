@@ -42,13 +42,12 @@ def boilerplate_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     return counted.where(F.col("_sites") > high).select("_line").unionByName(exact.select("_line"))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                     most_removed: float = 0.5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``lines_removed``.
 
-    A text that would lose more than ``most_removed`` of its characters is a
-    copy of a widely copied document, not a page with boilerplate around its
-    own content; it stays whole, for near-duplicate removal to decide on.
+    They go whatever their share of the text. Only a text without any line of
+    its own is a copy of a widely copied document, not a page with boilerplate
+    around its content; it stays whole, for near-duplicate removal to decide on.
     """
     keyed = docs.withColumn("_text_key", F.unhex(F.md5(F.col("text").cast("binary"))))
     found = keyed.select("_text_key", F.posexplode(F.transform(
@@ -60,8 +59,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10,
     cleaned = (keyed.join(marks, "_text_key", "left")
                .withColumn("_kept", F.when(F.col("_drop").isNotNull(), F.array_join(
                    F.transform(kept, lambda i: F.get(lines, i)), "\n")))
-               .withColumn("_take", F.col("_kept").isNotNull() & (
-                   F.length("_kept") >= (1 - most_removed) * F.length("text"))))
+               .withColumn("_take", F.coalesce(F.col("_kept").rlike(r"\S"), F.lit(False))))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "lines_removed")]
     return cleaned.select(
         *others, F.when(F.col("_take"), F.col("_kept")).otherwise(F.col("text")).alias("text"),
