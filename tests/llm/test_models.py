@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -98,6 +99,31 @@ def test_passages_of_a_benchmark(spark, documents, prose):
     assert got[0].matches[0].first_word == 100
 
 
+def test_passages_that_repeat_themselves(spark, documents, prose):
+    """Made-up items with unevenly repeated shingles, and a copy that repeats less."""
+    cells = [" ".join(str(1 + i * j % 7) for j in range(10)) for i in range(10)]
+    items = ["\n".join(cells), prose(20) + " ha" * 20, prose(12) + " " + "la di " * 30]
+    texts = [f"{prose(30)} {item} {prose(30)}" for item in items] + [prose(9) + " " + items[1][:-15]]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = decontamination.with_matches(documents(texts), benchmark).orderBy("doc_id").collect()
+    assert [[m.item_id for m in r.matches] for r in got] == [[0], [1], [2], [1]]
+    assert [r.matches[0].similarity for r in got[:3]] == [1.0] * 3
+
+
+def test_fingerprints_of_windows_count_each_shingle_once(monkeypatch):
+    rng, seen = np.random.default_rng(3), []
+    texts = [" ".join(rng.choice(list("abcde"), n)) for n in (9, 14, 30, 30)]
+    index = decontamination.Index([0, 1, 2, 3], texts, 2)
+    monkeypatch.setattr(index, "within_radius", lambda prints: seen.append(prints) or ((), ()))
+    grams, _, words = decontamination.shingle_rows(pa.array([" ".join(texts)]), 2)
+    index.matches(grams, *index.weigh(grams), words[0], 2, 0.0)
+    windows = [np.unique(grams[b:b + n]) for n in (8, 13, 29) for b in range(len(grams) - n + 1)]
+    assert len(seen[0]) == len(windows)
+    for got, window in zip(seen[0], windows):
+        weight = index.weigh(window)[0]
+        assert (np.unpackbits(got) == (weight @ decontamination._signs(window).astype(float) > 0)).all()
+
+
 def test_benchmark_in_several_passes(monkeypatch, spark, odd_rows):
     monkeypatch.setattr(decontamination, "ITEMS", 1)
     benchmark = odd_rows.select(F.col("doc_id").alias("item_id"), "text")

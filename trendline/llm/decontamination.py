@@ -1,7 +1,9 @@
 """Benchmark passages inside documents, found by SimHash over item-sized windows.
 
 Each benchmark item has a SimHash of its weighted word shingles. Windows of the
-same number of words slide over every document. A multi-index over the items'
+same number of words slide over every document. Both count each distinct shingle
+once, as the similarity does, so a copy has its item's fingerprint however often
+the text repeats itself. A multi-index over the items'
 fingerprints returns all items within ``RADIUS`` bits of a window: two such
 fingerprints differ in few bits in at least one block, and each block's table
 holds the items under all values that near. A candidate counts once the exact
@@ -38,6 +40,8 @@ IN_WORD[ord("0"):ord("9") + 1] = True
 _NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // (BITS // BLOCK) + 1)
                   for bits in combinations(range(BLOCK), n)], np.int64)
 
+GRAIN = 1 << 20  # weights are multiples of 1 / GRAIN, so that their sums are exact in any order
+
 MATCH = "array<struct<item_id:long,first_word:int,n_words:int,similarity:double>>"
 
 
@@ -54,6 +58,19 @@ def _signs(grams: np.ndarray) -> np.ndarray:
     return np.unpackbits(wide.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
 
 
+def _surplus(signed: np.ndarray, earlier: np.ndarray, later: np.ndarray, width: int, begins: np.ndarray) -> np.ndarray:
+    """What repeated shingles add to the windows of ``width`` shingles at ``begins``.
+
+    ``earlier`` and ``later`` are neighbouring places of the same shingle, of
+    which ``signed`` has the weighted signs; a window with both counts it twice.
+    """
+    edges = np.concatenate([later - width + 1, earlier + 1])  # the windows with both begin between these
+    order = np.argsort(edges, kind="stable")
+    sums = np.zeros((len(edges) + 1, BITS))
+    np.cumsum(np.concatenate([signed, -signed])[order], axis=0, out=sums[1:])
+    return sums[np.searchsorted(edges[order], begins, "right")]
+
+
 class Index:
     """The items of one part of a benchmark."""
 
@@ -64,10 +81,10 @@ class Index:
         self.ids, self.sets = [ids[i] for i in used], [sets[i] for i in used]
         self.words = words[used]
         self.known, held = np.unique(np.concatenate([*self.sets, grams[:0]]), return_counts=True)
-        self._rare = 1 + np.log(max(len(used), 1))
-        self._weights = self._rare - np.log(held)
+        self._rare = np.rint((1 + np.log(max(len(used), 1))) * GRAIN) / GRAIN
+        self._weights = self._rare - np.rint(np.log(held) * GRAIN) / GRAIN
         self.totals = np.array([self.weigh(s)[0].sum() for s in self.sets], float)
-        bits = np.array([self.weigh(s)[0] @ _signs(s) > 0 for s in self.sets], bool).reshape(-1, BITS)
+        bits = np.array([self.weigh(s)[0] @ _signs(s).astype(np.float64) > 0 for s in self.sets], bool).reshape(-1, BITS)
         self.prints = np.packbits(bits, axis=1)
         self._tables = []
         for values in self.prints.copy().view(np.uint16).T.astype(np.int64):
@@ -114,8 +131,18 @@ class Index:
         if len(begins):
             low, high = begins.min(), (begins + widths).max()
             sums = np.zeros((high - low + 1, BITS), np.float64)
-            np.cumsum(_signs(grams[low:high]) * weights[low:high, None], axis=0, out=sums[1:])
-            prints = np.packbits(sums[begins + widths - low] - sums[begins - low] > 0, axis=1)
+            signed = _signs(grams[low:high]) * weights[low:high, None]
+            np.cumsum(signed, axis=0, out=sums[1:])
+            totals = sums[begins + widths - low] - sums[begins - low]
+            order = np.argsort(grams[low:high], kind="stable")
+            same = np.flatnonzero(grams[low:high][order[1:]] == grams[low:high][order[:-1]])
+            earlier, later = order[same], order[same + 1]
+            for width in np.unique(widths):
+                near = later - earlier < width
+                if near.any():
+                    rows = widths == width
+                    totals[rows] -= _surplus(signed[later[near]], earlier[near], later[near], width, begins[rows] - low)
+            prints = np.packbits(totals > 0, axis=1)
             for row, item in zip(*self.within_radius(prints)):
                 if length[item] != wanted[row]:
                     continue
