@@ -105,6 +105,16 @@ def test_passages_survive_insertions(documents, prose):
             assert texts[row.doc_id][span.start:span.end] in passage
 
 
+def test_short_copies_and_passages_just_over_fifty_words(documents, prose):
+    short = prose(9)
+    passages = [prose(200).encode()[:306].decode() for _ in range(150)]
+    texts = [short, prose(9), short] + [prose(20 + i % 9) + p + prose(20 + i % 7) for i, p in enumerate(passages * 2)]
+    got = {r.doc_id: r for r in chunk_dedup.repeated_passages(documents(texts)).collect()}
+    assert set(got) == {0, 2, *range(3, 303)}
+    assert (got[0].removed_bytes, got[2].removed_bytes) == (0, len(short))
+    assert all((r.removed_bytes > 0) == (i >= 153) for i, r in got.items() if i > 2)
+
+
 def test_chunks_cover_the_text(prose):
     for text in (b"", b"a", b"a" * 5000, prose(900).encode()):
         cuts = chunk_dedup.boundaries(np.frombuffer(text, np.uint8))

@@ -1,13 +1,15 @@
 """Repeated passages, found by content-defined chunks.
 
-A gear rolling hash over the bytes decides where a chunk ends, so an insertion
-moves only the boundaries next to it and a passage is cut alike wherever it
-stands. Chunks with the same digest are copies. A passage is a run of copied
-chunks that follow each other and together reach ``least`` bytes; shorter
-coincidences, and short lines that many texts share, stay.
+A gear rolling hash over the bytes decides where a chunk ends: where it is lowest
+among its neighbours. That depends on the nearby bytes alone, so a passage is cut
+alike wherever it stands, but for its ends. From every cut, the chunks that
+together reach ``least`` bytes form a stretch; stretches with the same digest are
+copies, and a passage is what copied stretches cover without a gap. Shorter
+coincidences, and short lines that many texts share, stay. A text shorter than
+``least`` is one stretch, so it is found if another text is the same.
 
 Defined results: a text without a repeated passage has no row, which includes
-NULL and empty ones; the first place of a chunk, by document id and position, is
+NULL and empty ones; the first place of a stretch, by document id and position, is
 kept; rows that repeat an id are told apart only by their texts.
 """
 
@@ -23,8 +25,7 @@ from pyspark.sql import functions as F
 from trendline.llm import textscan
 from trendline.llm.sampling import read_corpus
 
-SHORTEST, LONGEST = 16, 1024  # bytes of a chunk
-MASK = np.uint32(0xF8000000)  # a chunk ends where these bits of the hash are zero: 1 byte in 32
+REACH = 16  # bytes to each side among which the hash is lowest where a chunk ends
 
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -44,32 +45,42 @@ def gear(data: np.ndarray) -> np.ndarray:
 
 def boundaries(data: np.ndarray) -> np.ndarray:
     """Offsets at which the chunks of one text begin, and its end."""
-    cuts, last = [0], 0
-    for end in [*(np.flatnonzero(gear(data) & MASK == 0) + 1).tolist(), len(data)]:
-        while end - last > LONGEST:
-            last += LONGEST
-            cuts.append(last)
-        if end - last >= SHORTEST:
-            cuts.append(end)
-            last = end
-    if cuts[-1] != len(data):
-        cuts.append(len(data))
-    return np.array(cuts)
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, data, offsets in textscan.chunks(batch):
-            cuts = [boundaries(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            count = np.array([len(c) - 1 for c in cuts])
-            starts = np.concatenate([c[:-1] for c in cuts])
-            lengths = np.concatenate([np.diff(c) for c in cuts])
-            at = starts + np.repeat(offsets[:-1], count)
-            digests = textscan.Spans(data).hash(at, at + lengths)
-            yield pa.record_batch({
-                "doc_id": part.column("doc_id").take(pa.array(np.repeat(np.arange(len(count)), count))),
-                "start": pa.array(starts.astype(np.int32)), "length": pa.array(lengths.astype(np.int32)),
-                "digest": pa.array(digests.view(np.int64))}).filter(pa.array(lengths > 0))
+    h = gear(data)
+    lowest = np.pad(h, REACH, constant_values=np.iinfo(h.dtype).max)
+    width, reach = 2 * REACH + 1, 1
+    while reach * 2 <= width:
+        lowest = np.minimum(lowest[:-reach], lowest[reach:])
+        reach *= 2
+    if width > reach:
+        lowest = np.minimum(lowest[:reach - width], lowest[width - reach:])
+    return np.unique(np.concatenate([[0], np.flatnonzero(h == lowest[:len(h)]) + 1, [len(data)]]))
+
+
+def stretches(cuts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of chunks with ``least`` bytes, and of one up to the text's end."""
+    if cuts[-1] < least:
+        return cuts[:1], cuts[-1:]
+    starts = cuts[cuts + least <= cuts[-1]]
+    ends = cuts[np.searchsorted(cuts, starts + least)]
+    if ends[-1] != cuts[-1]:
+        starts, ends = np.append(starts, starts[-1]), np.append(ends, cuts[-1])
+    return starts, ends
+
+
+def _stretches(least: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in textscan.chunks(batch):
+                found = [stretches(boundaries(data[a:b]), least) for a, b in zip(offsets[:-1], offsets[1:])]
+                count = np.array([len(starts) for starts, _ in found])
+                starts, ends = (np.concatenate(x) for x in zip(*found))
+                begin = np.repeat(offsets[:-1], count)
+                digests = textscan.Spans(data).hash(begin + starts, begin + ends)
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id").take(pa.array(np.repeat(np.arange(len(count)), count))),
+                    "start": pa.array(starts.astype(np.int32)), "end": pa.array(ends.astype(np.int32)),
+                    "digest": pa.array(digests.view(np.int64))}).filter(pa.array(ends > starts))
+    return run
 
 
 def repeated_passages(docs: DataFrame, least: int = 112) -> DataFrame:
@@ -80,18 +91,21 @@ def repeated_passages(docs: DataFrame, least: int = 112) -> DataFrame:
     passages as byte offsets, each with what deduplication removes of it.
     """
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _chunks, "doc_id long, start int, length int, digest long")
+        _stretches(least), "doc_id long, start int, end int, digest long")
     copies = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "first"))
     held = found.join(copies, "digest").select(
-        "doc_id", "start", (F.col("start") + F.col("length")).alias("end"),
-        F.when(F.struct("doc_id", "start") != F.col("first"), F.col("length")).otherwise(0).alias("removed")).distinct()
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    runs = held.withColumn("begins", F.coalesce(F.lag("end").over(in_text) != F.col("start"), F.lit(True)).cast("int")) \
+        "doc_id", "start", "end", (F.struct("doc_id", "start") != F.col("first")).alias("later")).distinct()
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end", "later")
+    before = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    gone = F.coalesce(F.max(F.when(F.col("later"), F.col("end"))).over(before), F.lit(0))  # removed up to here
+    runs = held.select(
+        "doc_id", "start", "end", "later",
+        F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int").alias("begins"),
+        F.when(F.col("later"), F.greatest(F.col("end") - F.greatest("start", gone), F.lit(0))).otherwise(0).alias("removed")) \
         .withColumn("run", F.sum("begins").over(in_text))
     spans = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("removed").alias("removed")) \
-        .where(F.col("end") - F.col("start") >= least)
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("removed").alias("removed"))
     return spans.groupBy("doc_id").agg(
         F.sum(F.col("end") - F.col("start")).alias("repeated_bytes"), F.sum("removed").alias("removed_bytes"),
         F.sort_array(F.collect_list(F.struct("start", "end", "removed"))).alias("spans"))
