@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,42 +27,19 @@ from trendline.llm.sampling import read_corpus
 # The vocabulary's own rule for splitting text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-# No token spans the place between a character that isn't white space and a blank
-# or line break, so texts may be encoded in these segments.
-SEGMENT = re.compile(r"(?<=\S)(?=[ \n])")
-REMEMBERED = 1_000_000  # segments whose ids a worker keeps at most
 TAIL = 128  # a document's last tokens, up to this many, are not cut further
 
-_encoders: dict[str, Encoder] = {}
+_models: dict[str, tiktoken.Encoding] = {}
 
 
-class Encoder:
-    """Token ids by a rank file, with the ids of recent segments remembered."""
-
-    def __init__(self, path: str):
+def tokenizer(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file, read once per worker process."""
+    if path not in _models:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
-                                        special_tokens={END_OF_TEXT: len(ranks)})
-        self._known: dict[str, list[int]] = {}
-
-    def __call__(self, text: str) -> list[int]:
-        known, out = self._known, []
-        for segment in SEGMENT.split(text):
-            ids = known.get(segment)
-            if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = known[segment] = self._model.encode(segment, allowed_special="all")
-            out += ids
-        return out
-
-
-def encoder(path: str) -> Encoder:
-    """One encoder per worker process and file."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+        _models[path] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: len(ranks)})
+    return _models[path]
 
 
 def cut(tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -104,7 +80,7 @@ def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 1
     the task's partition with a counter, so a retried task gives the same ones.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_path)
+        model = tokenizer(ranks_path)
         sequence = TaskContext.get().partitionId() << 33
         waiting: dict[int, list[tuple]] = {}
         done: list[tuple] = []
@@ -123,7 +99,7 @@ def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 1
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = np.append(model.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 at = 0
                 for length, k in cut(len(ids), capacity):
                     group = waiting.setdefault(k, [])
