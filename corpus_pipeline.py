@@ -5,7 +5,7 @@ Parquet and read again as the next one's input. All but the last keep the
 columns of ``documents``. ``root`` is the folder with the tables, of which the
 stages also read ``benchmark``.
 
-Rows without an id pass every filter that isn't about their text.
+Rows without an id are treated like the others.
 """
 
 from __future__ import annotations
@@ -37,11 +37,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = ngram_join.similar_groups(docs, words=5, percent=80)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    chosen = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    """One document of each group of near copies: that with the smallest id.
+
+    Different texts under one id, or without an id, count as different
+    documents. Texts without a word are no copies of each other and stay.
+    """
+    groups = ngram_join.grouped_rows(docs, words=5, percent=80).where("n_shingles > 0")
+    first = groups.groupBy("label").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
+    keyed = docs.withColumn("_row_key", ngram_join.row_key())
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    chosen = (keyed.where(has_words).join(first.select(F.col("first.row_key").alias("_row_key")), "_row_key", "left_semi")
+              .dropDuplicates(["_row_key"]))
+    return chosen.unionByName(keyed.where(~has_words)).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

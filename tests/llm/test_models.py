@@ -1,6 +1,7 @@
 """Packing by an exact round trip; classifiers by accuracy on held-out rows."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trendline.llm import decontamination, language_id, packing, quality, toxicity
-from trendline.llm.sampling import fold, read_corpus
+from trendline.llm.sampling import fold, read_corpus, sample_of_each
 
 ROOT = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -66,7 +67,7 @@ def test_labels_of_held_out_texts(spark, name, job):
 
 
 def test_classifiers_of_odd_rows(spark, odd_rows):
-    labels = spark.createDataFrame([(4, 1), (4, 0), (5, 1), (6, 0), (7, None), (None, 1), (8, 1)], "doc_id long, mark int")
+    labels = spark.createDataFrame([(4, 1), (4, 0), (5, 1), (6, 0), (7, None), (None, 1), (8, 1), (8, 2)], "doc_id long, mark int")
     for usable in (F.lit(True), F.lit(False)):
         for module, score in ((quality, quality.score_quality), (toxicity, toxicity.score_toxicity)):
             got = score(odd_rows.select("doc_id", "text"), module.learn(odd_rows, labels, usable, "mark"))
@@ -113,14 +114,14 @@ def test_passages_that_repeat_themselves(spark, documents, prose):
 def test_fingerprints_of_windows_count_each_shingle_once(monkeypatch):
     rng, seen = np.random.default_rng(3), []
     texts = [" ".join(rng.choice(list("abcde"), n)) for n in (9, 14, 30, 30)]
-    index = decontamination.Index([0, 1, 2, 3], texts, 2)
+    index = decontamination.Index([0, 1, 2, 3], texts, 2, decontamination.Weights(np.zeros(0, np.uint64), np.zeros(0), 1.5))
     monkeypatch.setattr(index, "within_radius", lambda prints: seen.append(prints) or ((), ()))
     grams, _, words = decontamination.shingle_rows(pa.array([" ".join(texts)]), 2)
-    index.matches(grams, *index.weigh(grams), words[0], 2, 0.0)
+    index.matches(grams, index.weigh(grams), index.holds(grams), words[0], 2, 0.0)
     windows = [np.unique(grams[b:b + n]) for n in (8, 13, 29) for b in range(len(grams) - n + 1)]
     assert len(seen[0]) == len(windows)
     for got, window in zip(seen[0], windows):
-        weight = index.weigh(window)[0]
+        weight = index.weigh(window)
         assert (np.unpackbits(got) == (weight @ decontamination._signs(window).astype(float) > 0)).all()
 
 
@@ -132,5 +133,31 @@ def test_benchmark_in_several_passes(monkeypatch, spark, odd_rows):
     assert decontamination.with_matches(odd_rows, benchmark.limit(0)).where("size(matches) = 0").count() == odd_rows.count()
 
 
+def test_matches_do_not_depend_on_the_number_of_passes(monkeypatch, spark, documents, prose):
+    """Made-up items that share text, with copies edited to lie near the threshold."""
+    rng, common = random.Random(4), prose(12)
+    items = [common + " " + prose(40) for _ in range(12)]
+    texts = []
+    for item in items * 4:
+        words = item.split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = "edited"
+        texts.append(prose(20) + " " + " ".join(words) + " " + prose(20))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = []
+    for most in (2_000, 3):
+        monkeypatch.setattr(decontamination, "ITEMS", most)
+        found.append(decontamination.with_matches(documents(texts), benchmark).orderBy("doc_id").collect())
+    assert found[0] == found[1] and 12 < sum(len(r.matches) > 0 for r in found[0]) < 48
+
+
+def test_rare_languages_are_learned(spark, prose):
+    rows = [(i, "the cat and the dog", "en") for i in range(400)] + [(1000 + i, "kot i pies", "pl") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = sample_of_each(docs, "lang", "doc_id", 20, 10).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in drawn}["pl"] == 3
+    assert 5 < {r.lang: r["count"] for r in drawn}["en"] < 50
+
+
 def test_folds_hold_rows_without_an_id_out(spark):
     assert spark.range(1).select(fold(F.lit(None), 3).isNull()).first()[0]

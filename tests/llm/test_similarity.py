@@ -97,33 +97,67 @@ def test_repeated_strings_of_odd_rows(odd_rows):
 def test_passages_survive_insertions(documents, prose):
     passage = prose(70)
     texts = [prose(90), prose(40) + " " + passage + " " + prose(40), passage + prose(30), None, "", prose(7) + passage]
-    got = {r.doc_id: r for r in chunk_dedup.repeated_passages(documents(texts)).collect()}
-    assert set(got) == {1, 2, 5}
-    assert got[1].removed_bytes == 0 < got[2].removed_bytes <= len(passage.encode())
-    for row in got.values():
-        for span in row.spans:
-            assert texts[row.doc_id][span.start:span.end] in passage
+    got = {r.doc_id: r for r in chunk_dedup.remove_passages(documents(texts)).collect()}
+    assert {i for i, r in got.items() if r.removed} == {2, 5}
+    assert all(got[i].text == texts[i] for i in (0, 1, 3, 4))
+    for i in (2, 5):
+        data = texts[i].encode()
+        assert all(data[r.start:r.end].decode() in passage for r in got[i].removed)
 
 
 def test_short_copies_and_passages_just_over_fifty_words(documents, prose):
     short = prose(9)
     passages = [prose(200).encode()[:306].decode() for _ in range(150)]
     texts = [short, prose(9), short] + [prose(20 + i % 9) + p + prose(20 + i % 7) for i, p in enumerate(passages * 2)]
-    got = {r.doc_id: r for r in chunk_dedup.repeated_passages(documents(texts)).collect()}
-    assert set(got) == {0, 2, *range(3, 303)}
-    assert (got[0].removed_bytes, got[2].removed_bytes) == (0, len(short))
-    assert all((r.removed_bytes > 0) == (i >= 153) for i, r in got.items() if i > 2)
+    got = {r.doc_id: r for r in chunk_dedup.remove_passages(documents(texts)).collect()}
+    assert {i for i, r in got.items() if r.removed} == {2, *range(153, 303)}
+    assert (got[0].text, got[2].text) == (short, "")
+
+
+def _without_copied_stretches(rows, least):
+    """The same by a plain walk over the documents in their order."""
+    seen, out = set(), {}
+    for doc_id, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0] or 0)):
+        data, gone = text.encode(), set()
+        starts, ends = chunk_dedup.stretches(chunk_dedup.boundaries(np.frombuffer(data, np.uint8)), least)
+        for a, b in zip(starts, ends):
+            if data[a:b] in seen:
+                gone.update(range(a, b))
+            elif b > a:
+                seen.add(data[a:b])
+        out[doc_id] = bytes(x for i, x in enumerate(data) if i not in gone).decode()
+    return out
+
+
+def test_what_is_left_equals_a_walk_over_the_documents(spark, prose):
+    rng = random.Random(8)
+    shared = [prose(60) + " żółć é " + prose(60) for _ in range(3)]
+    rows = [(i, prose(rng.randrange(30)) + "".join(rng.choices(shared, k=rng.randrange(3))) + prose(rng.randrange(30))) for i in range(60)]
+    got = chunk_dedup.remove_passages(spark.createDataFrame(rows, "doc_id long, text string"), least=80).collect()
+    assert {r.doc_id: r.text for r in got} == _without_copied_stretches(rows, 80)
+
+
+def test_documents_that_share_an_id_or_have_none(spark, prose):
+    one, two, three = prose(80), prose(80), prose(80)
+    rows = [(1, one), (1, two), (1, two), (None, three), (None, prose(80)), (2, two), (3, three)]
+    got = chunk_dedup.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 6
+    assert sorted(r.text for r in got if r.doc_id == 1) == sorted([one, two])
+    assert all(r.text for r in got if r.doc_id is None)
+    assert [r.text for r in got if r.doc_id in (2, 3)] == ["", ""]
 
 
 def test_chunks_cover_the_text(prose):
-    for text in (b"", b"a", b"a" * 5000, prose(900).encode()):
+    for text in (b"", b"a", b"a" * 5000, prose(900).encode(), "żółć €😀".encode() * 300):
         cuts = chunk_dedup.boundaries(np.frombuffer(text, np.uint8))
+        assert all(text[a:b].decode() for a, b in zip(cuts, cuts[1:]))
         assert cuts[0] == 0 and cuts[-1] == len(text) and (np.diff(cuts) > 0).all()
 
 
 def test_passages_of_odd_rows(odd_rows):
-    assert {r.doc_id for r in chunk_dedup.repeated_passages(odd_rows).collect()} >= {4}
-    assert chunk_dedup.repeated_passages(odd_rows.limit(0)).count() == 0
+    got = chunk_dedup.remove_passages(odd_rows)
+    assert got.count() == odd_rows.distinct().count()
+    assert chunk_dedup.remove_passages(odd_rows.limit(0)).count() == 0
 
 
 def test_only_lines_of_many_sites_go(documents, prose):
@@ -146,6 +180,27 @@ def test_shared_lines_go_from_short_pages(documents, prose):
     assert (got[12].text, got[12].lines_removed) == (texts[12], 0)
 
 
+def test_blank_lines_stay(documents):
+    texts = [f"own {i}\r\n\r\nshared\r\n\t\r\nmore {i}" for i in range(12)]
+    got = {r.doc_id: r for r in line_dedup.drop_boilerplate(documents(texts)).collect()}
+    assert all(got[i].text == texts[i].replace("shared\r\n", "") for i in range(12))
+
+
+def test_lines_equal_counting(documents):
+    """Against plain counting of the sites of each line."""
+    rng = random.Random(6)
+    texts = ["\n".join(rng.choice(["", "  ", f"line {rng.randrange(40)}", f" line {rng.randrange(9)} "]) for _ in range(6)) for _ in range(120)]
+    sites = {}
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(i % 12)
+    common = {line for line, held in sites.items() if line and len(held) >= 6}
+    for row in line_dedup.drop_boilerplate(documents(texts), min_sites=6).collect():
+        lines = texts[row.doc_id].split("\n")
+        own = [x for x in lines if x.strip() not in common]
+        assert row.text == ("\n".join(own) if any(map(str.strip, own)) else texts[row.doc_id])
+
+
 def test_lines_of_odd_rows(odd_rows):
     got = line_dedup.drop_boilerplate(odd_rows, min_sites=2)
     assert got.count() == odd_rows.count() and set(odd_rows.columns) < set(got.columns)
@@ -166,6 +221,13 @@ def test_nearest_equal_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_nearest_with_very_large_components(spark):
+    rows = [(0, [1, 2]), (1, [3, 4]), (2, [25_600_000_000, 1]), (3, [-9, -9]), (4, [2**62, 0]), (5, [2**62, 0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = vector_search.nearest(vectors, F.col("vec_id").isin(0, 4), k=2).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 4, 2**62), (0, 2, 5, 2**62), (4, 1, 2, 2**63 - 1), (4, 2, 5, 2**63 - 1)]
+
+
 def test_nearest_with_few_rows(spark):
     rows = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in vector_search.nearest(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11)]

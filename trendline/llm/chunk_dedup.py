@@ -4,13 +4,16 @@ A gear rolling hash over the bytes decides where a chunk ends: where it is lowes
 among its neighbours. That depends on the nearby bytes alone, so a passage is cut
 alike wherever it stands, but for its ends. From every cut, the chunks that
 together reach ``least`` bytes form a stretch; stretches with the same digest are
-copies, and a passage is what copied stretches cover without a gap. Shorter
-coincidences, and short lines that many texts share, stay. A text shorter than
-``least`` is one stretch, so it is found if another text is the same.
+copies, and all but the first of them are removed, which leaves every passage once.
+Shorter coincidences, and short lines that many texts share, stay. A text shorter
+than ``least`` is one stretch, so it goes if another text is the same.
 
-Defined results: a text without a repeated passage has no row, which includes
-NULL and empty ones; the first place of a stretch, by document id and position, is
-kept; rows that repeat an id are told apart only by their texts.
+Chunks end between characters, so what is left is text too.
+
+Defined results: NULL and empty texts stay as they are; the first copy is the one
+with the smallest document id (no id comes first) and position; rows with
+different texts are different documents, also if they share an id or have none;
+rows that repeat both id and text are one document, which comes back once.
 """
 
 from __future__ import annotations
@@ -19,12 +22,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.llm import textscan
 from trendline.llm.sampling import read_corpus
 
+DOCUMENT = ["doc_id", "tag"]  # tell documents apart
+NO_ID = -2**63
 REACH = 16  # bytes to each side among which the hash is lowest where a chunk ends
 
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
@@ -53,7 +58,10 @@ def boundaries(data: np.ndarray) -> np.ndarray:
         reach *= 2
     if width > reach:
         lowest = np.minimum(lowest[:reach - width], lowest[width - reach:])
-    return np.unique(np.concatenate([[0], np.flatnonzero(h == lowest[:len(h)]) + 1, [len(data)]]))
+    cuts = np.flatnonzero(h == lowest[:len(h)]) + 1
+    for _ in range(3):  # a character has up to three more bytes after its first
+        cuts = cuts + ((np.append(data, 0)[np.minimum(cuts, len(data))] & 0xC0) == 0x80)
+    return np.unique(np.concatenate([[0], cuts, [len(data)]]))
 
 
 def stretches(cuts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,41 +84,52 @@ def _stretches(least: int):
                 starts, ends = (np.concatenate(x) for x in zip(*found))
                 begin = np.repeat(offsets[:-1], count)
                 digests = textscan.Spans(data).hash(begin + starts, begin + ends)
+                row = pa.array(np.repeat(np.arange(len(count)), count))
                 yield pa.record_batch({
-                    "doc_id": part.column("doc_id").take(pa.array(np.repeat(np.arange(len(count)), count))),
+                    **{c: part.column(c).take(row) for c in DOCUMENT},
                     "start": pa.array(starts.astype(np.int32)), "end": pa.array(ends.astype(np.int32)),
                     "digest": pa.array(digests.view(np.int64))}).filter(pa.array(ends > starts))
     return run
 
 
-def repeated_passages(docs: DataFrame, least: int = 112) -> DataFrame:
-    """One row per document with a repeated passage.
-
-    ``repeated_bytes`` lie in passages that also stand elsewhere; the
-    ``removed_bytes`` among them are not the first copy. ``spans`` lists the
-    passages as byte offsets, each with what deduplication removes of it.
-    """
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _stretches(least), "doc_id long, start int, end int, digest long")
-    copies = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text without its copied stretches, and the merged ranges of bytes taken out."""
+    for batch in batches:
+        kept, removed = [], []
+        for text, copied in zip(batch.column("text"), batch.column("copied")):
+            if not copied.is_valid:
+                kept.append(text.as_py())
+                removed.append([])
+                continue
+            edges = np.sort(np.array([(c["start"], c["end"]) for c in copied.as_py()], np.int64), axis=0)
+            new = np.append(True, edges[1:, 0] > edges[:-1, 1])  # sorting both sides alone keeps the union
+            starts, ends = edges[new, 0], edges[np.append(new[1:], True), 1]
+            data = text.as_py().encode()
+            kept.append(b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)])).decode())
+            removed.append([{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist())])
+        yield pa.record_batch({
+            "doc_id": batch.column("doc_id"), "text": pa.array(kept, pa.string()),
+            "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))})
+
+
+def remove_passages(docs: DataFrame, least: int = 112) -> DataFrame:
+    """``(doc_id, text, removed)`` for every document: the text without passages
+    that stand earlier too, and the ranges of bytes that were taken out."""
+    # Without an id: the smallest number, so that joins and groups need no NULLs.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                        F.col("text").cast("string")).withColumn("tag", F.hash("text"))
+    found = texts.mapInArrow(_stretches(least), "doc_id long, tag int, start int, end int, digest long")
+    place = F.struct(*DOCUMENT, "start")
+    copies = (found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "first"))
-    held = found.join(copies, "digest").select(
-        "doc_id", "start", "end", (F.struct("doc_id", "start") != F.col("first")).alias("later")).distinct()
-    in_text = Window.partitionBy("doc_id").orderBy("start", "end", "later")
-    before = in_text.rowsBetween(Window.unboundedPreceding, -1)
-    gone = F.coalesce(F.max(F.when(F.col("later"), F.col("end"))).over(before), F.lit(0))  # removed up to here
-    runs = held.select(
-        "doc_id", "start", "end", "later",
-        F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int").alias("begins"),
-        F.when(F.col("later"), F.greatest(F.col("end") - F.greatest("start", gone), F.lit(0))).otherwise(0).alias("removed")) \
-        .withColumn("run", F.sum("begins").over(in_text))
-    spans = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("removed").alias("removed"))
-    return spans.groupBy("doc_id").agg(
-        F.sum(F.col("end") - F.col("start")).alias("repeated_bytes"), F.sum("removed").alias("removed_bytes"),
-        F.sort_array(F.collect_list(F.struct("start", "end", "removed"))).alias("spans"))
+    copied = (found.join(copies, "digest").where(place != F.col("first"))
+              .groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("copied")))
+    return (texts.dropDuplicates(DOCUMENT).join(copied, DOCUMENT, "left").select("doc_id", "text", "copied")
+            .mapInArrow(_cut_out, "doc_id long, text string, removed array<struct<start:int,end:int>>")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Repeated passages of all documents."""
-    return repeated_passages(read_corpus(spark, root))
+    """Every document without the passages that an earlier one holds."""
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return remove_passages(read_corpus(spark, root)).select("doc_id", size.alias("n_removed"), "removed", "text")

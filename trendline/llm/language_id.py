@@ -5,8 +5,9 @@ language knows is scored by its character n-grams, longest first: the first
 length of which any n-gram is known decides. A text's score is the mean over
 its words.
 
-The word and n-gram tables are learned from a bounded sample of labelled texts;
-all texts are scored. Defined results: a text that is NULL or has no letter is
+The word and n-gram tables are learned from a bounded sample of labelled texts,
+drawn for each language on its own, so that rare ones are learned too; all texts
+are scored. Defined results: a text that is NULL or has no letter is
 ``und`` with score 0; repeated rows get the same answer each.
 """
 
@@ -22,12 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendline.llm import textscan
-from trendline.llm.sampling import bounded_sample, fold, read_corpus
+from trendline.llm.sampling import fold, read_corpus, sample_of_each
 from trendline.llm.staging import staged
 
 LONGEST = 5  # characters of the longest n-gram
 UNKNOWN = "und"
-FIT_ROWS = 12_000  # labelled texts the tables are learned from, about
+FIT_ROWS = 3_000  # labelled texts of each language that the tables are learned from, about
+LANGUAGES = 1_000  # languages learned at most, the most frequent ones
 TABLE_ROWS = 50_000  # words or n-grams of one length kept for each language
 UNSEEN = 1.0  # decades below the rarest entry that an entry missing in one language scores
 
@@ -171,8 +173,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def learn(docs: DataFrame, usable: Column) -> Model:
-    """A model from about ``FIT_ROWS`` of the rows of ``docs`` that have a language and are ``usable``."""
-    return fit(bounded_sample(docs.where(usable & F.col("lang").isNotNull()), "doc_id", FIT_ROWS))
+    """A model from about ``FIT_ROWS`` of the ``usable`` rows of ``docs`` in each language."""
+    labelled = docs.where(usable & F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").cast("string"))
+    return fit(sample_of_each(labelled, "lang", "doc_id", FIT_ROWS, LANGUAGES))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

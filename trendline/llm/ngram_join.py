@@ -168,7 +168,7 @@ def _index(rule: Rule, order: Order):
                     bits.append(sketch(own))
                 ends = np.cumsum([0, *map(len, keys)])
                 yield pa.record_batch({
-                    "doc_id": part.column("doc_id"), "set_id": pa.array(np.array(classes, np.uint64).view(np.int64)),
+                    "doc_id": part.column("doc_id"), "row_key": part.column("row_key"), "set_id": pa.array(np.array(classes, np.uint64).view(np.int64)),
                     "n_shingles": pa.array(np.array(sizes, np.int64)), "common": pa.array(np.array(common, np.float32)),
                     "keys": textscan.lists(np.concatenate(keys).view(np.int64), ends),
                     "bits": textscan.lists(np.concatenate(bits), np.arange(len(bits) + 1) * SKETCH)})
@@ -213,16 +213,19 @@ def linked(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
             .mapInArrow(_verify(rule), "a long, b long"))
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+def row_key() -> Column:
+    """Tells rows with different texts apart, also where they share an id or have none."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    ``component_id`` is the smallest ``doc_id`` that links reach.
-    """
+
+def grouped_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, row_key, n_shingles, label)`` for every row of ``docs``; rows
+    with shingles are of one group if their labels are equal."""
     rule = Rule(words, percent)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key().alias("row_key"))
     order = corpus_order(texts.select("text"), rule)
     index = staged(texts.mapInArrow(
-        _index(rule, order), "doc_id long, set_id long, n_shingles long, common float, keys array<long>, bits array<long>"), "ngram-index")
+        _index(rule, order), "doc_id long, row_key long, set_id long, n_shingles long, common float, keys array<long>, bits array<long>"), "ngram-index")
 
     # One member per class, spread over parts where a list is very long.
     lists = (index.where(F.size("keys") > 0).dropDuplicates(["set_id"])
@@ -273,8 +276,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     if not more.isEmpty():
         labels = connected(links.unionByName(more))
 
-    members = index.select("doc_id", "set_id", "n_shingles").join(
-        labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    return index.select("doc_id", "row_key", "set_id", "n_shingles").join(
+        labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "doc_id", "row_key", "n_shingles", F.coalesce("label", "set_id").alias("label"))
+
+
+def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach.
+    """
+    members = grouped_rows(docs, words, percent)
     smallest = members.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return members.join(smallest, "label", "left").select("doc_id", "n_shingles", F.when(
         F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

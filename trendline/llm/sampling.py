@@ -27,10 +27,21 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(STEPS)) < int(share * STEPS))
 
 
+def sample_of_each(rows: DataFrame, column: str, key: str, size: int, most: int) -> DataFrame:
+    """About ``size`` rows for each value of ``column``, or all of a rarer value.
+
+    Only the ``most`` frequent values take part, so the sample has a bound.
+    """
+    shares = (rows.groupBy(column).count().orderBy(F.desc("count"), column).limit(most)
+              .select(column, F.least(F.lit(1.0), F.lit(size) / F.col("count")).alias("_share")))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(STEPS))
+    return rows.join(F.broadcast(shares), column).where(draw < F.col("_share") * STEPS).select(*rows.columns)
+
+
 def training_labels(labels: DataFrame, column: str, usable: Column, size: int) -> DataFrame:
     """A bounded sample of ``(doc_id, target)``; a document whose repeated
-    label rows disagree, or whose label is NULL, is left out."""
-    agreed = (labels.where(usable & F.col(column).isNotNull()).groupBy("doc_id")
+    label rows disagree, or whose label is neither 0 nor 1, is left out."""
+    agreed = (labels.where(usable & F.col(column).isin(0, 1)).groupBy("doc_id")
               .agg(F.min(column).alias("target"), F.max(column).alias("_most"))
               .where(F.col("target") == F.col("_most")).select("doc_id", F.col("target").cast("double")))
     return bounded_sample(agreed, "doc_id", size)

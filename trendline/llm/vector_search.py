@@ -1,16 +1,19 @@
 """Exact nearest vectors by inner product, with a vector-approximation file.
 
 Every vector has a coarse approximation: the cell of each component and the
-length of what the cells leave out. A scan of the approximations bounds each
-score from both sides; only vectors whose upper bound reaches a query's k-th best
-lower bound stay. Exact vectors are then read in the order of their bounds: the k
-most promising first, and after them only those that could still displace one.
+length of what the cells leave out. A first scan of the approximations finds each
+query's k-th best lower bound over all of them; a second one keeps only the
+vectors whose upper bound reaches it. Exact vectors are then read in the order of
+their bounds: the k most promising first, and after them only those that could
+still displace one.
 
 The queries are a given share of all rows, so both sides are scanned in blocks.
+What a scan gives back for a query doesn't grow with the number of blocks.
 
 Defined results: vectors that are NULL, empty or hold a NULL or non-finite
 component take no part, nor do rows without an id; only vectors of one length are
-compared; a repeated row is a candidate for its copies.
+compared; a repeated row is a candidate for its copies; a score outside 64 bits
+counts as the largest or smallest number of that size.
 """
 
 from __future__ import annotations
@@ -25,9 +28,10 @@ from pyspark.sql import functions as F
 from trendline.llm.sampling import read_corpus
 from trendline.llm.staging import staged
 
-CELL = 8  # width of a cell, in steps of the integer components
+CELL = 4  # width of a cell, in steps of the integer components
 BLOCK = 2048  # vectors scanned at once
-ROUNDING = 1e-3  # margin for the floating-point error of a bound
+ROUNDING = 1e-12  # floating-point error of a bound, as a share of the lengths multiplied
+LARGEST = 2**63 - 1
 
 
 def _blocks(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -48,26 +52,71 @@ def _approximate(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             cells = exact // CELL
             rest = np.linalg.norm(exact - (cells + 0.5) * CELL, axis=1)
             yield pd.DataFrame({"c_dims": [block.dims], "c_rows": [block.rows],
-                                "cells": [cells.astype(np.int32).tobytes()], "rest": [rest.tobytes()]})
+                                "cells": [cells.tobytes()], "rest": [rest.tobytes()]})
 
 
-def _scan(k: int):
-    """Bounds for each pair of blocks; keeps what may be among a query's k best there."""
+def _bounds(pair) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a pair of blocks, and lower and upper bounds of their scores."""
+    query, rows = np.frombuffer(pair.rows, np.int64), np.frombuffer(pair.c_rows, np.int64)
+    vectors = np.frombuffer(pair.vectors, np.int64).reshape(-1, pair.dims).astype(float)
+    centres = (np.frombuffer(pair.cells, np.int64).reshape(-1, pair.dims) + 0.5) * CELL
+    middle = vectors @ centres.T
+    margin = np.outer(np.linalg.norm(vectors, axis=1),
+                      np.frombuffer(pair.rest) + ROUNDING * np.linalg.norm(centres, axis=1)) + ROUNDING
+    lower, upper = middle - margin, middle + margin
+    own = query[:, None] == rows[None, :]
+    lower[own] = upper[own] = -np.inf
+    return query, rows, lower, upper
+
+
+def _same_length(frame: pd.DataFrame) -> pd.DataFrame:
+    return frame[frame["dims"] == frame["c_dims"]]
+
+
+def _merge(best: dict[int, np.ndarray], block: int, lower: np.ndarray, k: int) -> None:
+    """Keep the ``k`` highest lower bounds of each query of a block."""
+    if block in best:
+        lower = np.concatenate([best[block], lower], axis=1)
+    elif lower.shape[1] < k:
+        lower = np.pad(lower, ((0, 0), (k - lower.shape[1], 0)), constant_values=-np.inf)
+    best[block] = np.partition(lower, -k, axis=1)[:, -k:]
+
+
+def _written(best: dict[int, np.ndarray]) -> pd.DataFrame:
+    return pd.DataFrame({"block": list(best), "best": [b.tobytes() for b in best.values()]})
+
+
+def _first_scan(k: int):
+    """The k best lower bounds of each query among the candidates of a partition."""
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for pair in _same_length(frame).itertuples():
+                _merge(best, pair.block, _bounds(pair)[2], k)
+        yield _written(best)
+    return run
+
+
+def _over_all(k: int):
+    """The same over all partitions; the rows of a block come to one task, one after another."""
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for found in frame.itertuples():
+                _merge(best, found.block, np.frombuffer(found.best).reshape(-1, k), k)
+        yield _written(best)
+    return run
+
+
+def _second_scan(k: int):
+    """Every vector whose upper bound reaches a query's k-th best lower bound."""
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for pair in frame[frame["dims"] == frame["c_dims"]].itertuples():
-                query, rows = np.frombuffer(pair.rows, np.int64), np.frombuffer(pair.c_rows, np.int64)
-                vectors = np.frombuffer(pair.vectors, np.int64).reshape(-1, pair.dims).astype(float)
-                centres = (np.frombuffer(pair.cells, np.int32).reshape(-1, pair.dims) + 0.5) * CELL
-                middle = vectors @ centres.T
-                margin = np.outer(np.linalg.norm(vectors, axis=1), np.frombuffer(pair.rest)) + ROUNDING
-                margin += 1e-12 * np.abs(middle)
-                lower, upper = middle - margin, middle + margin
-                own = query[:, None] == rows[None, :]
-                lower[own] = upper[own] = -np.inf
-                kth = np.partition(lower, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(query), -np.inf)
-                q, c = np.nonzero((upper >= kth[:, None]) & ~own)
-                yield pd.DataFrame({"query": query[q], "row": rows[c], "lower": lower[q, c], "upper": upper[q, c]})
+            for pair in _same_length(frame).itertuples():
+                query, rows, lower, upper = _bounds(pair)
+                kth = np.frombuffer(pair.best).reshape(-1, k).min(axis=1)
+                q, c = np.nonzero((upper >= kth[:, None]) & (upper > -np.inf))
+                yield pd.DataFrame({"query": query[q], "row": rows[c], "upper": upper[q, c]})
     return run
 
 
@@ -80,22 +129,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     table = staged(vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
                    .where("vec_id IS NOT NULL AND size(vector) > 0").withColumn("row", F.monotonically_increasing_id()),
                    "vectors")
-    packed = table.select("row", "vector")
-    queries = table.where(is_query).select("row", "vector").mapInPandas(_blocks, "dims int, rows binary, vectors binary")
-    file = packed.mapInPandas(_approximate, "c_dims int, c_rows binary, cells binary, rest binary")
-    bounds = file.crossJoin(queries).mapInPandas(_scan(k), "query long, row long, lower double, upper double")
-    by_lower, by_upper = (Window.partitionBy("query").orderBy(F.desc(c), "row") for c in ("lower", "upper"))
-    bounds = staged(bounds, "vector-bounds")
-    kth = bounds.withColumn("place", F.row_number().over(by_lower)).where(F.col("place") <= k) \
-        .groupBy("query").agg(F.when(F.count("*") == k, F.min("lower")).alias("kth"))
-    near = staged(bounds.join(kth, "query").where("kth IS NULL OR upper >= kth")
-                  .withColumn("turn", F.row_number().over(by_upper)).select("query", "row", "upper", "turn"), "vector-turns")
+    blocks = "dims int, rows binary, vectors binary"
+    queries = staged(table.where(is_query).select("row", "vector").mapInPandas(_blocks, blocks)
+                     .withColumn("block", F.monotonically_increasing_id()), "vector-queries")
+    file = staged(table.select("row", "vector").mapInPandas(
+        _approximate, "c_dims int, c_rows binary, cells binary, rest binary"), "vector-cells")
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lowest = (file.crossJoin(queries).mapInPandas(_first_scan(k), "block long, best binary")
+              .repartition(parts, "block").mapInPandas(_over_all(k), "block long, best binary"))
+    asking = staged(queries.join(lowest, "block"), "vector-thresholds")
+    turns = Window.partitionBy("query").orderBy(F.desc("upper"), "row")
+    near = staged(file.crossJoin(asking).mapInPandas(_second_scan(k), "query long, row long, upper double")
+                  .withColumn("turn", F.row_number().over(turns)), "vector-turns")
 
     asked = table.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
 
     def exact(pairs: DataFrame) -> DataFrame:
-        product = F.aggregate(F.zip_with("asked", "vector", lambda x, y: x * y), F.lit(0).cast("long"), lambda a, x: a + x)
-        return pairs.join(table, "row").join(asked, "query").select("query", "query_id", "vec_id", "row", product.alias("score"))
+        product = F.aggregate(F.zip_with("asked", "vector", F.try_multiply), F.lit(0).cast("long"), F.try_add)
+        beyond = F.when(F.col("upper") > 0, F.lit(LARGEST)).otherwise(F.lit(-LARGEST - 1))
+        return pairs.join(table, "row").join(asked, "query").select(
+            "query", "query_id", "vec_id", "row", F.coalesce(product, beyond).alias("score"))
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
     first = staged(exact(near.where(F.col("turn") <= k)), "vector-scores")
