@@ -76,6 +76,7 @@ def stretches(cuts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(least: int):
+    """Stretches by digest; ``place`` holds the text's tag above the offset, to keep the rows small."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in textscan.chunks(batch):
@@ -84,10 +85,11 @@ def _stretches(least: int):
                 starts, ends = (np.concatenate(x) for x in zip(*found))
                 begin = np.repeat(offsets[:-1], count)
                 digests = textscan.Spans(data).hash(begin + starts, begin + ends)
-                row = pa.array(np.repeat(np.arange(len(count)), count))
+                row = np.repeat(np.arange(len(count)), count)
+                tags = part.column("tag").to_numpy().astype(np.int64)[row]
                 yield pa.record_batch({
-                    **{c: part.column(c).take(row) for c in DOCUMENT},
-                    "start": pa.array(starts.astype(np.int32)), "end": pa.array(ends.astype(np.int32)),
+                    "doc_id": part.column("doc_id").take(pa.array(row)), "place": pa.array((tags << 32) | starts),
+                    "size": pa.array((ends - starts).astype(np.int32)),
                     "digest": pa.array(digests.view(np.int64))}).filter(pa.array(ends > starts))
     return run
 
@@ -118,12 +120,13 @@ def remove_passages(docs: DataFrame, least: int = 112) -> DataFrame:
     # Without an id: the smallest number, so that joins and groups need no NULLs.
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         F.col("text").cast("string")).withColumn("tag", F.hash("text"))
-    found = texts.mapInArrow(_stretches(least), "doc_id long, tag int, start int, end int, digest long")
-    place = F.struct(*DOCUMENT, "start")
+    found = texts.mapInArrow(_stretches(least), "doc_id long, place long, size int, digest long")
+    place = F.struct("doc_id", "place")
     copies = (found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "first"))
     copied = (found.join(copies, "digest").where(place != F.col("first"))
-              .groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("copied")))
+              .select("doc_id", F.shiftright("place", 32).cast("int").alias("tag"), F.col("place").bitwiseAND(2**32 - 1).alias("start"), "size")
+              .groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end"))).alias("copied")))
     return (texts.dropDuplicates(DOCUMENT).join(copied, DOCUMENT, "left").select("doc_id", "text", "copied")
             .mapInArrow(_cut_out, "doc_id long, text string, removed array<struct<start:int,end:int>>")
             .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
