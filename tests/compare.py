@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["daily_top_videos", "channel_info", "video_categories", "chart_responses",
-          "channel_responses", "post_receipts", "upload_receipts"]
+          "channel_responses", "category_responses", "post_receipts", "upload_receipts"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ import pytest
 from trendline.session import build_session
 
 TABLES = ["daily_top_videos", "channel_info", "video_categories", "chart_responses",
-          "channel_responses", "post_receipts", "upload_receipts"]
+          "channel_responses", "category_responses", "post_receipts", "upload_receipts"]
 
 
 def data_dir(name: str) -> str:

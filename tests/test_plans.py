@@ -3,11 +3,16 @@ category dimension is broadcast, and ranks inside days do not use a window
 over a whole day."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from conftest import data_dir
 from trendline.catalog import QUERIES
+from trendline.operators import ranking
+from trendline.session import fresh_work_dir
 
-SINKS = {"post_outbox", "validate_stored_snapshots", "merge_channel_current", "clustered_write", "daily_ingest"}
+SINKS = {"post_outbox", "validate_stored_snapshots", "merge_channel_current", "clustered_write", "daily_ingest", "refresh_categories",
+         "ingest_json_landing", "load_named_tables", "scheduled_run_replay"}
 
 
 def plan(df) -> str:
@@ -33,9 +38,26 @@ def test_growth_scans_only_needed_columns(spark):
     assert "channel_description" not in text
 
 
-def test_day_rank_is_range_partitioned(spark):
-    text = plan(QUERIES["daily_video_metrics"](spark, data_dir("sf0.001")))
-    assert "rangepartitioning" in text.lower()
+def test_day_ranks_come_from_a_range_partition(spark, monkeypatch):
+    laid = []
+    monkeypatch.setattr(ranking, "fresh_work_dir", lambda session, label: laid.append(fresh_work_dir(session, label)) or laid[-1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small as they are here, they would become one
+    try:
+        QUERIES["daily_video_metrics"](spark, data_dir("sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # The rows were laid out by ranges of day and views: no two partitions overlap.
+    parts = spark.read.parquet(laid[0]).groupBy("_pid").agg(
+        F.min("video_captured_at").alias("low"), F.max("video_captured_at").alias("high")).orderBy("_pid").collect()
+    assert len(parts) > 1 and all(a.high <= b.low for a, b in zip(parts, parts[1:]))
+
+
+def test_tracking_keeps_only_the_columns_it_needs(spark, monkeypatch):
+    kept = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, eager=True: kept.append(self.columns) or checkpoint(self, eager))
+    QUERIES["tracked_channels"](spark, data_dir("sf0.001"))
+    assert kept and all("channel_description" not in columns and len(columns) <= 6 for columns in kept)
 
 
 def test_step_filters_reach_the_scan(spark):

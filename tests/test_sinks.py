@@ -19,6 +19,7 @@ from trendline.plans import channels as channel_plans
 from trendline.sinks import jobs
 from trendline.sinks.ingest import CHANNELS as CHANNEL_TABLE, VIDEOS as VIDEO_TABLE, IngestRejected, daily_ingest
 from trendline.sinks.store import APPEND, REPLACE_DAY, SnapshotStore
+from trendline.sources import tables
 
 
 def _sorted_rows(df):
@@ -81,21 +82,63 @@ def test_outbox_rerun_replaces_only_its_day(spark, workdir):
     assert {x["as_of"] for x in again.collect()} == {dt.date(2024, 1, 8), dt.date(2024, 1, 9)}
 
 
+def _snapshot(channel, name, views, subs, day):
+    return (channel, name, "youtube#channel", dt.datetime(2020, 1, 1), f"https://img/{channel}", views, "PL", subs, 11, "o", day)
+
+
+def _current(spark, folder, ch):
+    table = jobs.channel_current_table(spark, folder, buckets=8)
+    table.create(channel_plans.latest_channel_snapshot(ch, dt.date(2024, 1, 7)))
+    return table
+
+
 def test_channel_merge_equals_latest_snapshot_and_replay_is_a_no_op(spark, workdir):
     _, ch, _, _ = frames(spark)
+    d8, d9 = dt.date(2024, 1, 8), dt.date(2024, 1, 9)
+    new = spark.createDataFrame([
+        _snapshot("c1", "Kanal A2", 1700, 20, d8), _snapshot("c1", "Kanal A2", 1700, 19, d8), _snapshot("c7", "Nowy", 5, 1, d8),
+        _snapshot("c1", "Kanal A3", 5, 1, d9), _snapshot("c2", "B", 7, 1, d8), _snapshot("c2", "C", 9, 1, d8)], schemas.CHANNELS)
+    together, one_by_one = _current(spark, f"{workdir}/a", ch), _current(spark, f"{workdir}/b", ch)
+    assert jobs.merge_channel_current(together, new) > 0
+    for day in (d8, d9):
+        jobs.merge_channel_current(one_by_one, new.where(F.col("updated_at") == day))
+    expected = _sorted_rows(channel_plans.latest_channel_snapshot(ch.unionByName(new), d9).select(*schemas.CHANNEL_CURRENT.fieldNames()))
+    assert _sorted_rows(together.read()) == _sorted_rows(one_by_one.read()) == expected
+    assert jobs.merge_channel_current(together, new) == 0
+    assert _sorted_rows(_current(spark, f"{workdir}/a", ch).read()) == expected
+
+
+def _files(folder):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{folder}/**/part-*", recursive=True)}
+
+
+def test_merging_one_channel_rewrites_one_bucket(spark, workdir):
+    _, ch, _, _ = frames(spark)
+    table = _current(spark, workdir, ch)
+    before = _files(table.path)
+    assert jobs.merge_channel_current(table, spark.createDataFrame([_snapshot("c1", "A", 1, 1, dt.date(2024, 1, 8))], schemas.CHANNELS)) == 1
+    changed = {os.path.dirname(f) for f in set(_files(table.path).items()) ^ set(before.items()) for f in [f[0]]}
+    assert len(changed) == 1 and len(before) > 1
+
+
+def test_gone_channels_leave_and_other_days_stay_untouched(spark, workdir):
+    v, ch, _, _ = frames(spark)
+    store = SnapshotStore(spark, workdir)
+    store.seed(VIDEO_TABLE, v, schemas.VIDEOS, schemas.VIDEO_DAY)
+    store.seed(CHANNEL_TABLE, ch, schemas.CHANNELS, schemas.CHANNEL_DAY)
     day = dt.date(2024, 1, 8)
-    new = spark.createDataFrame(
-        [("c1", "Kanal A2", "youtube#channel", dt.datetime(2020, 1, 1), "https://img/c1", 1700, "PL", 20, 11, "o", day),
-         ("c1", "Kanal A2", "youtube#channel", dt.datetime(2020, 1, 1), "https://img/c1", 1700, "PL", 19, 11, "o", day),
-         ("c7", "Nowy", "youtube#channel", dt.datetime(2020, 1, 1), "https://img/c7", 5, "None", 1, 1, "o", day)],
-        schemas.CHANNELS)
-    table = jobs.ChannelCurrentTable(spark, workdir)
-    merged = jobs.merge_channel_current(table, ch, new, [day], dt.date(2024, 1, 7))
-    expected = channel_plans.latest_channel_snapshot(ch.unionByName(new), day)
-    assert _sorted_rows(merged) == _sorted_rows(expected)
-    assert table.merge_day(day, new) is False
-    again = jobs.ChannelCurrentTable(spark, workdir)
-    assert _sorted_rows(again.current()) == _sorted_rows(expected)
+    lookups = spark.createDataFrame([
+        channel_response(1, "c9", day, None), channel_response(2, "c9", day, [None]), channel_response(3, "c4", day, []),
+        channel_response(4, "c1", day, []), channel_response(5, "c1", day, [channel_item("c1")])], channel_schema(spark))
+    before = _files(workdir)
+    lost = {(r.table_name, r.day): (r.rows_before, r.rows_removed) for r in jobs.purge_gone_channels(store, lookups).collect()}
+    assert {k: n for k, n in lost.items() if n[1]} == {
+        ("videos", dt.date(2024, 1, 7)): (7, 1), ("channels", dt.date(2024, 1, 2)): (1, 1), ("channels", dt.date(2024, 1, 7)): (6, 1)}
+    assert _sorted_rows(store.read(VIDEO_TABLE)) == _sorted_rows(v.where("channel_id != 'c9'"))
+    assert _sorted_rows(store.read(CHANNEL_TABLE)) == _sorted_rows(ch.where("channel_id != 'c4'"))
+    after = _files(workdir)
+    assert all("2024-01-07" in f or "2024-01-02" in f for f, _ in set(before.items()) ^ set(after.items()))
+    assert jobs.purge_gone_channels(store, lookups).where("rows_removed > 0").count() == 0
 
 
 def test_daily_ingest_rerun_leaves_tables_as_after_one_run(spark, workdir):
@@ -127,21 +170,60 @@ def test_daily_ingest_rerun_leaves_tables_as_after_one_run(spark, workdir):
     assert len(videos_once) == len(VIDEOS) + 3 and len(channels_once) == len(CHANNELS) + 3
 
 
-def test_merging_days_together_equals_merging_them_one_by_one(spark, workdir):
-    _, ch, _, _ = frames(spark)
-    d8, d9 = dt.date(2024, 1, 8), dt.date(2024, 1, 9)
-    rows = spark.createDataFrame(
-        [("c1", "A8", "k", dt.datetime(2020, 1, 1), "u", 10, "PL", 1, 1, "o", d8),
-         ("c1", "A9", "k", dt.datetime(2020, 1, 1), "u", 5, "PL", 1, 1, "o", d9),
-         ("c2", "B8", "k", dt.datetime(2020, 1, 1), "u", 7, "PL", 1, 1, "o", d8),
-         ("c2", "B8b", "k", dt.datetime(2020, 1, 1), "u", 9, "PL", 1, 1, "o", d8)], schemas.CHANNELS)
-    together = jobs.ChannelCurrentTable(spark, os.path.join(workdir, "a"))
-    a = jobs.merge_channel_current(together, ch, rows, [d8, d9], dt.date(2024, 1, 7))
-    one_by_one = jobs.ChannelCurrentTable(spark, os.path.join(workdir, "b"))
-    one_by_one.initialise(channel_plans.latest_channel_snapshot(ch, dt.date(2024, 1, 7)), dt.date(2024, 1, 7))
-    assert one_by_one.merge_day(d8, rows) and one_by_one.merge_day(d9, rows)
-    assert _sorted_rows(a) == _sorted_rows(one_by_one.current())
-    assert together.merge_days([d8, d9], rows) == []
+def _landed(spark, day, *videos):
+    return (spark.createDataFrame([chart_response(1, day, [chart_item(v, channel="c1") for v in videos] or [None])], chart_schema(spark)),
+            spark.createDataFrame([channel_response(10, "c1", day, [channel_item("c1")])], channel_schema(spark)))
+
+
+def test_reload_keeps_rows_appended_after_the_first_load(spark, workdir):
+    v, _, _, _ = frames(spark)
+    store, day = SnapshotStore(spark, workdir), dt.date(2024, 1, 7)
+    store.seed(VIDEO_TABLE, v, schemas.VIDEOS, schemas.VIDEO_DAY)
+    daily_ingest(store, *_landed(spark, day, "n1", "n2"))
+    jobs.append_snapshot(store, v.where("video_id = 'v9'").withColumn("video_captured_at", F.lit(day)))
+    daily_ingest(store, *_landed(spark, day, "n1", "n3"))
+    ids = sorted(r.video_id for r in store.read(VIDEO_TABLE).where(F.col("video_captured_at") == day).collect())
+    assert ids == ["n1", "n3", "v1", "v2", "v3", "v4", "v5", "v6", "v7", "v9"]
+    # A reload without a valid row empties only what loads wrote.
+    daily_ingest(store, *_landed(spark, day))
+    assert store.read(VIDEO_TABLE).count() == len(VIDEOS) + 1
+    jobs.append_snapshot(store, v.where("video_id = 'v2'"), REPLACE_DAY)
+    assert store.read(VIDEO_TABLE).where(F.col("video_captured_at") == day).count() == 1
+
+
+@pytest.mark.parametrize("stop_at", range(4))
+def test_a_load_that_was_stopped_can_run_again(spark, workdir, monkeypatch, stop_at):
+    v, ch, _, _ = frames(spark)
+    whole, stopped = (SnapshotStore(spark, f"{workdir}/{x}") for x in ("whole", "stopped"))
+    landed = _landed(spark, dt.date(2024, 1, 7), "n1", "n2")
+    for store in (whole, stopped):
+        store.seed(VIDEO_TABLE, v, schemas.VIDEOS, schemas.VIDEO_DAY)
+        store.seed(CHANNEL_TABLE, ch, schemas.CHANNELS, schemas.CHANNEL_DAY)
+    report = _sorted_rows(daily_ingest(whole, *landed))
+    load, calls = SnapshotStore.load, []
+
+    def failing(self, *args):
+        calls.append(args)
+        if len(calls) == stop_at + 1:
+            raise ConnectionError("stopped for the test")
+        return load(self, *args)
+
+    monkeypatch.setattr(SnapshotStore, "load", failing)
+    with pytest.raises(ConnectionError):
+        daily_ingest(stopped, *landed)
+    monkeypatch.undo()
+    assert _sorted_rows(daily_ingest(stopped, *landed)) == report
+    for table in (VIDEO_TABLE, CHANNEL_TABLE):
+        assert _sorted_rows(stopped.read(table)) == _sorted_rows(whole.read(table))
+
+
+def test_violations_of_required_columns(spark, workdir):
+    v, ch, _, _ = frames(spark)
+    broken = v.withColumn("video_likes", F.when(F.col("video_id") != "v3", F.col("video_likes"))).withColumn(
+        "video_title", F.when(F.col("video_id") != "v3", F.col("video_title")))
+    got = jobs.quarantine_violations(SnapshotStore(spark, workdir), broken, ch.withColumn("channel_market", F.lit(None).cast("string")).limit(1))
+    assert sorted(map(tuple, got.collect())) == [
+        ("channels", "c1", dt.date(2024, 1, 1), ["channel_market"]), ("videos", "v3", dt.date(2024, 1, 7), ["video_title", "video_likes"])]
 
 
 def test_strict_ingest_refuses_before_writing(spark, workdir):
@@ -192,7 +274,7 @@ def test_report_of_the_next_day_reads_what_a_load_wrote(spark, workdir):
     post = spark.read.parquet(out).first()
     assert (post.video_id, post.video_views, post.channel_name) == ("n1", 2500, "Nowy")
     # Every column of the channel snapshot, by hand.
-    assert spark.read.parquet(f"{store}/channel_info.parquet").first().asDict() == {
+    assert tables.channels(spark, store).first().asDict() == {
         "channel_id": "c1", "channel_name": "Nowy", "kind": "youtube#channel",
         "channel_published": dt.datetime(2020, 1, 1), "channel_logo_url": "https://img/x", "total_views": 70,
         "channel_market": "PL", "channel_subs": 8, "channel_videos": 3, "channel_description": "opis",

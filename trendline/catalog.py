@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from trendline.plans import (categories, channels, daily, dashboards, growth, ingest, posts, quality,
-                             rendering, steps, videos)
-from trendline.sinks import ingest as loads, jobs
+                             rendering, steps, trends, videos)
+from trendline.sinks import categories as dimension, ingest as loads, jobs, landing, named, schedule
+from trendline.sources import categories as lists
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -59,6 +60,13 @@ QUERIES: dict[str, Job] = {
     "video_peak_position_history": ingest.video_peak_position_history_job,
     "channel_rank_volatility": ingest.channel_rank_volatility_job,
     "channel_chart_debuts": channels.channel_chart_debuts_job,
+    "video_category_changes": videos.video_category_changes_job,
+    "chart_survival_by_category": videos.chart_survival_by_category_job,
+    "fill_snapshot_gaps": channels.fill_snapshot_gaps_job,
+    # Trends
+    "trending_hashtags_weekly": trends.trending_hashtags_weekly_job,
+    "publish_time_heatmap": trends.publish_time_heatmap_job,
+    "next_day_views_forecast": trends.next_day_views_forecast_job,
     # Dashboards
     "channel_chart_share_weekly": dashboards.channel_chart_share_weekly_job,
     "language_mix_daily": dashboards.language_mix_daily_job,
@@ -88,6 +96,8 @@ QUERIES: dict[str, Job] = {
     # Posts
     "post_delivery_stats": posts.post_delivery_stats_job,
     "posts_to_retry": posts.posts_to_retry_job,
+    "daily_post_audit": posts.daily_post_audit_job,
+    "post_view_lift": posts.post_view_lift_job,
     "extract_media_ids": posts.extract_media_ids_job,
     "post_outbox": jobs.post_outbox_job,
     # Rendering
@@ -118,6 +128,11 @@ QUERIES: dict[str, Job] = {
     "format_dates": steps.format_dates_job,
     "daily_post_text": steps.daily_post_text_job,
     # Loads and layout
+    "scan_categories": lists.scan_categories_job,
+    "refresh_categories": dimension.refresh_categories_job,
+    "ingest_json_landing": landing.ingest_json_landing_job,
+    "load_named_tables": named.load_named_tables_job,
+    "scheduled_run_replay": schedule.scheduled_run_replay_job,
     "daily_ingest": loads.daily_ingest_job,
     "clustered_write": jobs.clustered_write_job,
 }

@@ -126,6 +126,19 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Order],
     return ranked.drop("_pid", "_pos", "_offset", "_first")
 
 
+def exact_median(df: DataFrame, partition: Sequence[str], value: str) -> DataFrame:
+    """Exact ``median`` of ``value`` and number of ``rows`` per group, for groups of any size.
+
+    Of an even number of rows it is the mean of the two middle ones. Rows without a
+    value don't count.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*partition, value)
+    ranked = rank_within(rows, partition, [asc(value)], "_rank")
+    sizes = ranked.groupBy(*partition).agg(F.count(F.lit(1)).alias("rows"))
+    middle = ranked.join(sizes, list(partition)).where((2 * F.col("_rank")).between(F.col("rows"), F.col("rows") + 2))
+    return middle.groupBy(*partition, "rows").agg(F.avg(F.col(value).cast("double")).alias("median"))
+
+
 def top_k(df: DataFrame, order: Sequence[Order], k: int, name: str = "rank",
           start: int = 1) -> DataFrame:
     """The first ``k`` rows under ``order``, numbered from ``start``.

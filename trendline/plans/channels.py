@@ -144,8 +144,30 @@ def channel_chart_debuts(videos: DataFrame) -> DataFrame:
         "chart_days", "videos")
 
 
+def fill_snapshot_gaps(channels: DataFrame) -> DataFrame:
+    """Daily counters of each channel from its first to its last snapshot day.
+
+    Days without a snapshot lie on the straight line between their neighbours, so
+    that growth can be charted over any period.
+    """
+    counters = ["total_views", "channel_subs"]
+    days = daily_max(channels, "channel_id", "updated_at", counters)
+    order = Window.partitionBy("channel_id").orderBy("updated_at")
+    ahead = days.select("*", F.lead("updated_at").over(order).alias("next_day"), *[F.lead(c).over(order).alias(f"next_{c}") for c in counters])
+    until = F.coalesce(F.date_sub("next_day", 1), F.col("updated_at"))
+    each = ahead.select("*", F.explode(F.sequence("updated_at", until)).alias("day"))
+    gone = F.date_diff("day", "updated_at")
+    between = lambda c: F.when(gone == 0, F.col(c).cast("double")).otherwise(
+        F.col(c) + (F.col(f"next_{c}") - F.col(c)) * (gone / F.date_diff("next_day", "updated_at")))
+    return each.select("channel_id", "day", *[between(c).alias(c) for c in counters], (gone == 0).alias("measured"))
+
+
 # Jobs over stored tables ---------------------------------------------------
 
+def fill_snapshot_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return fill_snapshot_gaps(tables.channels(spark, root))
+
+
 def latest_channel_snapshot_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return latest_channel_snapshot(tables.channels(spark, root), as_of)
 

@@ -25,6 +25,7 @@ from trendline.sources.landed import (CHANNEL_COLUMNS, VIDEO_COLUMNS, chart_fetc
 
 REGION = "PL"
 CHART_SIZE = 100
+LOOKUP = ["response_id", "requested_id", "capture_date"]  # tell channel lookups apart
 
 
 def chart_candidates(chart: DataFrame, region: str = REGION) -> DataFrame:
@@ -221,9 +222,10 @@ def resolve_tracking(stored_channels: DataFrame, chart: DataFrame, channel: Data
         charting = ingest_chart_videos(chart, region).select(
             F.col("video_captured_at").alias("capture_date"), "channel_id").distinct()
     # The landed days' lookups (flagged by whether a stored channel asked)
-    # and the charting pairs are small and read several times below.
+    # and the charting pairs are read several times below, so they are kept, but
+    # only with the columns that decide on tracking.
     checkpoint_root(spark)
-    flagged = on_days.join(stored, "requested_id", "left").withColumn(
+    flagged = on_days.select(*LOOKUP, "channel_id", "_valid").join(stored, "requested_id", "left").withColumn(
         "_stored", F.coalesce("_stored", F.lit(False))).checkpoint(eager=True)
     charting = charting.checkpoint(eager=True)
     of_stored = flagged.where(F.col("_stored")).drop("_stored")
@@ -263,7 +265,7 @@ def resolve_tracking(stored_channels: DataFrame, chart: DataFrame, channel: Data
         F.explode(day_list).alias("capture_date"), "channel_id")
     tracked = every_day.unionByName(charting.select("capture_date", "channel_id")) \
         .unionByName(carried.select("capture_date", "channel_id")).distinct()
-    tracked_responses = of_stored.unionByName(accepted)
+    tracked_responses = responses.join(of_stored.unionByName(accepted).select(*LOOKUP).distinct(), LOOKUP, "left_semi")
     return Tracking(tracked, tracked_responses, responses)
 
 

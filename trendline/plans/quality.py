@@ -30,11 +30,17 @@ def snapshot_violations(videos: DataFrame, channels: DataFrame) -> DataFrame:
 
 def duplicate_snapshot_report(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Per table and day: rows, distinct ids, exact duplicate rows and ids with
-    more than one row."""
+    more than one row.
+
+    Rows are compared by two hashes of all their columns, so that long texts don't
+    have to be shuffled.
+    """
     parts = []
     for name, df, key, day in (("videos", videos, "video_id", "video_captured_at"),
                                ("channels", channels, "channel_id", "updated_at")):
-        full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        content = [*df.columns, *[F.col(c).isNull() for c in df.columns]]  # hashes pass over NULLs
+        full = (df.select(day, key, F.xxhash64(*content).alias("_one"), F.xxhash64(F.lit(1), *content).alias("_two"))
+                .groupBy(day, key, "_one", "_two").agg(F.count(F.lit(1)).alias("_n")))
         per_key = full.groupBy(day, key).agg(F.sum("_n").alias("_rows"),
                                              F.count(F.lit(1)).alias("_distinct_rows"))
         per_day = per_key.groupBy(day).agg(

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from trendline.functions.dates import DEFAULT_AS_OF, as_date, day_start_utc, hours_between
 from trendline.functions.numbers import ratio
-from trendline.operators.history import calendar_previous, day_streaks
+from trendline.operators.history import calendar_previous, day_streaks, with_previous
 from trendline.operators.ranking import asc, desc, top_k, top_row_per_group
+from trendline.plans.ingest import ingest_chart_videos
 from trendline.sources import tables
 
 DEDUP_PAYLOAD = ["channel_id", "video_category_id", "video_comments", "default_audio_language"]
@@ -137,8 +138,53 @@ def duration_mix_by_category(videos: DataFrame, categories: DataFrame,
     return counts.select("category_name", "bucket", "videos", (F.col("videos") / total).alias("share"))
 
 
+def video_category_changes(videos: DataFrame, new: DataFrame) -> DataFrame:
+    """Days on which a video's category ids differ from those of its previous capture
+    day, over the stored snapshots and ``new`` ones. Such a change moves a video
+    between the categories of the daily report."""
+    rows = videos.select("video_id", "video_captured_at", "video_category_id").unionByName(
+        new.select("video_id", "video_captured_at", "video_category_id"))
+    days = rows.groupBy("video_id", "video_captured_at").agg(F.sort_array(F.collect_set("video_category_id")).alias("ids"))
+    before = with_previous(days, "video_id", "video_captured_at", ["ids"])
+    return before.where("prev_ids != ids").select(
+        "video_id", F.col("video_captured_at").alias("changed_on"), F.col("prev_day").alias("previous_day"),
+        F.col("prev_ids").alias("old_category_ids"), F.col("ids").alias("new_category_ids"))
+
+
+def chart_survival_by_category(videos: DataFrame, categories: DataFrame) -> DataFrame:
+    """Chance that a run of chart days lasts longer than n days, per category and n.
+
+    This is the product-limit estimate: runs that still last on the newest capture
+    day count as long as they are seen, but not as ended.
+    """
+    days = videos.groupBy("video_id", "video_captured_at").agg(F.min("video_category_id").alias("id"))
+    runs = day_streaks(days, "video_id", "video_captured_at").groupBy("video_id", "_streak").agg(
+        F.count(F.lit(1)).cast("int").alias("days"), F.max("video_captured_at").alias("end"),
+        F.min(F.struct("video_captured_at", "id")).getField("id").alias("video_category_id"))
+    newest = videos.agg(F.max("video_captured_at").alias("newest"))
+    named = runs.crossJoin(F.broadcast(newest)).join(_lookup(categories), "video_category_id", "left").withColumn(
+        "category_name", F.coalesce("category_name", F.lit("unknown")))
+    lengths = named.groupBy("category_name", "days").agg(F.count(F.lit(1)).alias("runs"), F.count_if(F.col("end") < F.col("newest")).alias("ended"))
+    # From here on one row per category and day number, no more than the history has days.
+    every = lengths.groupBy("category_name").agg(F.max("days").alias("longest")).select(
+        "category_name", F.explode(F.sequence(F.lit(1), "longest")).alias("day_number"))
+    filled = every.join(lengths.withColumnRenamed("days", "day_number"), ["category_name", "day_number"], "left").fillna(0, ["runs", "ended"])
+    order = Window.partitionBy("category_name").orderBy("day_number")
+    counted = filled.withColumn("at_risk", F.sum("runs").over(order.rowsBetween(0, Window.unboundedFollowing)))
+    lasting = F.product(1 - F.col("ended") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return counted.select("category_name", "day_number", "at_risk", "ended", lasting.alias("survival"))
+
+
 # Jobs over stored tables ---------------------------------------------------
 
+def video_category_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return video_category_changes(tables.videos(spark, root), ingest_chart_videos(tables.chart_responses(spark, root)))
+
+
+def chart_survival_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    return chart_survival_by_category(tables.videos(spark, root), tables.categories(spark, root))
+
+
 def snapshot_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_dedup(tables.videos(spark, root))
 

@@ -31,6 +31,16 @@ OUTBOX = T.StructType([T.StructField(n, t) for n, t in [
 
 CATEGORIES = T.StructType([T.StructField("category_id", S), T.StructField("category_name", S)])
 
+# With the list that each name came from; NULL for one that no list named.
+LISTED_CATEGORIES = T.StructType([T.StructField(n, t) for n, t in [
+    ("category_id", S), ("category_name", S), ("assignable", T.BooleanType()), ("listed_on", D), ("listed_by", L)]])
+
+CHANNEL_CURRENT = T.StructType([T.StructField(n, t) for n, t in [
+    ("channel_id", S), ("updated_at", D), ("channel_name", S), ("channel_logo_url", S), ("channel_market", S),
+    ("total_views", L), ("channel_subs", L), ("channel_videos", L), ("snapshots", L)]])
+
+UNREADABLE = T.StructType([T.StructField(n, t) for n, t in [("source", S), ("document", S), ("landed_on", D)]])
+
 # Declared layout of the video table: one folder per capture day, rows
 # ordered by channel and category inside it.
 VIDEO_DAY = "video_captured_at"

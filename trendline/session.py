@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC wall clock, adaptive execution with skew
 # splitting and partition coalescing, and ANSI SQL semantics.
@@ -80,3 +82,32 @@ def fresh_work_dir(spark: SparkSession, job: str) -> str:
     writer that uses it creates the folder."""
     base = checkpoint_root(spark)
     return f"{base.rstrip('/')}/trendline-work/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """A path as Hadoop sees it, and the file system it is on."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder, system = _hadoop_path(spark, path)
+    return system.exists(folder)
+
+
+@contextmanager
+def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written under the checkpoint root and read back, for as long as the
+    block runs; its folder is deleted afterwards.
+
+    The result no longer depends on the tables that ``df`` came from, so those can
+    be overwritten with it.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder, system = _hadoop_path(spark, path)
+        system.delete(folder, True)

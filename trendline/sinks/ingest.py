@@ -3,9 +3,10 @@
 For the given landed days (default: every capture day of the region's chart
 responses) it writes valid video rows, then reads them back to learn which
 channels charted, resolves the tracked channels day by day, and writes
-their valid snapshots. Rejected items go to quarantine tables. A load replaces the rows an earlier
-load of the same days wrote and keeps every other stored row, so running it
-again over the same days leaves the store as after one run. Reloading a day
+their valid snapshots. Rejected items go to quarantine tables. A load replaces the
+rows an earlier load of the same days wrote and keeps every other stored row, also
+those appended in between, so running it again over the same days leaves the store
+as after one run. It tracks the channels known before its first day. Reloading a day
 also means reloading the landed days after it, whose tracked channels
 depend on it; the streaming load does that.
 """
@@ -46,7 +47,7 @@ def _check_strict(store: SnapshotStore, chart: DataFrame, channel: DataFrame, re
     """Raise before anything is written when any landed item of ``days`` is
     rejected or any tracked channel has no valid lookup."""
     in_days = F.col("capture_date").isin(days)
-    history = store.without_loads(CHANNELS, days).select("channel_id").distinct()
+    history = store.before_loads(CHANNELS, days[0]).select("channel_id").distinct()
     tracking = resolve_tracking(history, chart.where(in_days), channel, region, days)
     asked = channel.select("capture_date", F.col("requested_id").alias("channel_id"))
     missing = tracking.tracked.join(asked, ["capture_date", "channel_id"], "left_anti")
@@ -85,28 +86,28 @@ def daily_ingest(store: SnapshotStore, chart: DataFrame, channel: DataFrame,
     rejected = candidates.where(F.size("reasons") > 0)
     if strict:
         _check_strict(store, chart, channel, region, days, rejected)
-    written = store.load_days(valid, VIDEOS, days, schemas.VIDEO_CLUSTERING)
-    store.replace_days(rejected, CHART_REJECTS, days)
+    store.load(valid, VIDEOS, days, schemas.VIDEO_CLUSTERING)
+    store.load(rejected, CHART_REJECTS, days)
 
     # Tracking reads the videos just written. The channel history leaves out
-    # the rows an earlier load wrote for these days, so a rerun sees what the
-    # first run saw.
-    history = store.stage(store.without_loads(CHANNELS, days).select("channel_id").distinct(), "tracked-history")
+    # what loads wrote from these days on, so a rerun sees what the first run saw.
+    written = store.loaded(VIDEOS, days)
+    history = store.before_loads(CHANNELS, days[0]).select("channel_id").distinct()
     charted = written.select(F.lit(region).alias("region"),
                              F.col(schemas.VIDEO_DAY).alias("capture_date"), "channel_id")
     tracking = resolve_tracking(history, chart.where(in_days), channel, region, days,
                                 charting=charted.select("capture_date", "channel_id").distinct())
     snapshots = tracking.tracked_responses.where(F.col("_valid")).select(*CHANNEL_COLUMNS)
     channel_rejects = tracking.tracked_responses.where(~F.col("_valid"))
-    looked_up = store.load_days(snapshots, CHANNELS, days)
-    store.replace_days(channel_rejects, CHANNEL_REJECTS, days)
+    store.load(snapshots, CHANNELS, days)
+    store.load(channel_rejects, CHANNEL_REJECTS, days)
 
     asked = channel.select("capture_date", F.col("requested_id").alias("channel_id"))
     missing = tracking.tracked.join(asked, ["capture_date", "channel_id"], "left_anti")
     parts = [
         _counts(written, schemas.VIDEO_DAY, "videos_written"),
         _counts(store.read(CHART_REJECTS).where(in_days), "capture_date", "videos_rejected"),
-        _counts(looked_up, schemas.CHANNEL_DAY, "channels_written"),
+        _counts(store.loaded(CHANNELS, days), schemas.CHANNEL_DAY, "channels_written"),
         _counts(store.read(CHANNEL_REJECTS).where(in_days), "capture_date", "channels_rejected"),
         _counts(missing, "capture_date", "channels_missing"),
     ]

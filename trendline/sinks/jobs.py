@@ -14,25 +14,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
 from trendline import schemas
 from trendline.functions.dates import DEFAULT_AS_OF, as_date, date_range_label
 from trendline.operators.ranking import asc, desc, top_row_per_group
 from trendline.plans import daily, growth
 from trendline.plans.categories import CLOUD_CAPTION
-from trendline.plans.channels import STATE_COLUMNS, latest_channel_snapshot
-from trendline.plans.ingest import ingest_channel_snapshots, landed_days, resolve_tracking
+from trendline.plans.channels import latest_channel_snapshot
+from trendline.plans.ingest import ingest_channel_snapshots
 from trendline.plans.posts import latest_media_ids
 from trendline.plans.quality import snapshot_violations
-from trendline.session import fresh_work_dir
+from trendline.session import fresh_work_dir, temporary_table
+from trendline.sinks.keyed import BUCKETS, KeyedTable
 from trendline.sinks.store import APPEND, REPLACE_DAY, SnapshotStore, clustered_rewrite
 from trendline.sources import tables
 
 VIDEOS = "daily_top_videos"
+CHANNELS = "channel_info"
 OUTBOX = "post_outbox"
 VIOLATIONS = "snapshot_violations"
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("day", T.DateType())])
+CURRENT = "channel_current"
 
 
 def append_snapshot(store: SnapshotStore, rows: DataFrame, mode: str = APPEND) -> DataFrame:
@@ -100,91 +100,38 @@ def quarantine_violations(store: SnapshotStore, videos: DataFrame, channels: Dat
     return store.read(VIOLATIONS).select("table_name", "id", "day", "null_columns")
 
 
-class ChannelCurrentTable:
-    """Current state of every channel, merged from daily snapshot batches.
+def channel_current_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> KeyedTable:
+    return KeyedTable(spark, root, CURRENT, "channel_id", schemas.CHANNEL_CURRENT, buckets)
 
-    Parquet has no in-place row update, so each merge writes a new version
-    folder of the (one row per channel) table and records the day in a merge
-    log; the log makes a replayed day a no-op. Versions are read by number,
-    so a failed merge leaves the previous version current.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = SnapshotStore(spark, f"{self.root}/_log")
-        self.log.ensure("merged", _LOG_SCHEMA, "day")
-        entries = self.log.read("merged").collect()
-        self._version = max((r["version"] for r in entries), default=-1)
-        self._days = {r["day"] for r in entries}
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
-
-    def latest_version(self) -> int:
-        return self._version
-
-    def merged_days(self) -> set:
-        return set(self._days)
-
-    def current(self) -> DataFrame:
-        if self._version < 0:
-            raise RuntimeError("the current-state table has not been initialised")
-        return self.spark.read.parquet(self._version_path(self._version)).select(*STATE_COLUMNS, "snapshots")
-
-    def _commit(self, table: DataFrame, day: dt.date, version: int) -> None:
-        table.write.mode("overwrite").parquet(self._version_path(version))
-        entry = self.spark.createDataFrame([(version, day)], "version int, day date")
-        self.log.write(entry, "merged", APPEND)
-        self._version, self._days = version, self._days | {day}
-
-    def initialise(self, state: DataFrame, as_of: dt.date) -> None:
-        if self._version < 0:
-            self._commit(state.select(*STATE_COLUMNS, "snapshots"), as_of, 0)
-
-    def merge_day(self, day: dt.date, rows: DataFrame) -> bool:
-        """Upsert one day's snapshot rows; False when the day was merged already."""
-        return bool(self.merge_days([day], rows))
-
-    def merge_days(self, days: list, rows: DataFrame) -> list:
-        """Upsert the snapshot rows of several days in one commit.
-
-        Days already in the merge log are skipped. Applying the remaining
-        days one by one in ascending order replaces a channel's row by its
-        best row of its latest pending day, and adds every pending row to
-        its count; that is computed in one pass and written as one version.
-        Returns the days merged.
-        """
-        pending = sorted(d for d in set(days) if d not in self._days)
-        if not pending:
-            return []
-        batch = rows.where(F.col("updated_at").isin(pending))
-        best = top_row_per_group(
-            batch, ["channel_id"],
-            [desc("updated_at"), desc("total_views"), desc("channel_subs"), asc("channel_name")],
-            ["channel_logo_url", "channel_market", "channel_videos"],
-            [F.count(F.lit(1)).alias("_added")])
-        cur = self.current()
-        prior = cur.select("channel_id", F.col("snapshots").alias("_prior"))
-        replaced = best.join(prior, "channel_id", "left").select(
-            *STATE_COLUMNS, (F.coalesce("_prior", F.lit(0)) + F.col("_added")).alias("snapshots"))
-        kept = cur.join(best.select("channel_id"), "channel_id", "left_anti")
-        version = self._version + 1
-        kept.unionByName(replaced).write.mode("overwrite").parquet(self._version_path(version))
-        entries = self.spark.createDataFrame([(version, d) for d in pending], "version int, day date")
-        self.log.write(entries, "merged", APPEND)
-        self._version, self._days = version, self._days | set(pending)
-        return pending
-
-
-def merge_channel_current(table: ChannelCurrentTable, channels: DataFrame, snapshots: DataFrame,
-                          days: list, start: dt.date) -> DataFrame:
-    """Initialise from the latest stored snapshots up to ``start`` and merge
-    the landed days' snapshot rows as if applied day by day in ascending
-    order."""
-    table.initialise(latest_channel_snapshot(channels, start), start)
-    table.merge_days(days, snapshots)
-    return table.current()
+def merge_channel_current(table: KeyedTable, snapshots: DataFrame) -> int:
+    """Bring the channels of ``snapshots`` up to date, as if its days were applied
+    one by one in ascending order.
+
+    A channel takes its best row of its latest day and counts all its new rows. Days
+    up to the one a channel already has were merged before and change nothing, so
+    a repeated or interrupted merge can run again; days must come in order.
+    Returns how many buckets were rewritten.
+    """
+    held = table.read().select("channel_id", F.col("updated_at").alias("_merged"), F.col("snapshots").alias("_prior"))
+    new = snapshots.join(held, "channel_id", "left").where("_merged IS NULL OR updated_at > _merged")
+    best = top_row_per_group(
+        new, ["channel_id"], [desc("updated_at"), desc("total_views"), desc("channel_subs"), asc("channel_name")],
+        ["channel_logo_url", "channel_market", "channel_videos"],
+        [(F.count(F.lit(1)) + F.coalesce(F.max("_prior"), F.lit(0))).alias("snapshots")])
+    return table.upsert(best)
+
+
+def purge_gone_channels(store: SnapshotStore, lookups: DataFrame) -> DataFrame:
+    """Delete the stored videos and snapshots of channels that are gone: looked up at
+    least once, and never answered. Returns what each stored day lost."""
+    answered = F.try_element_at("items", F.lit(1)).isNotNull()
+    gone = (lookups.groupBy(F.col("requested_id").alias("channel_id")).agg(F.max(F.coalesce(answered, F.lit(False))).alias("answered"))
+            .where("NOT answered").select("channel_id"))
+    with temporary_table(gone, "gone-channels") as ids:
+        videos = store.remove(VIDEOS, "channel_id", ids, schemas.VIDEO_CLUSTERING)
+        channels = store.remove(CHANNELS, "channel_id", ids)
+    return videos.select(F.lit("videos").alias("table_name"), "*").unionByName(channels.select(F.lit("channels").alias("table_name"), "*"))
 
 
 # Jobs over stored tables ---------------------------------------------------
@@ -211,10 +158,10 @@ def validate_stored_snapshots_job(spark: SparkSession, root: str,
 
 def merge_channel_current_job(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 3, 31),
                               table_root: str | None = None) -> DataFrame:
+    """Current state of every channel after the landed days, kept at ``table_root``."""
     channels = tables.channels(spark, root)
     chart, landed = tables.chart_responses(spark, root), tables.channel_responses(spark, root)
-    days = landed_days(chart)
-    tracking = resolve_tracking(channels, chart, landed, days=days)
-    snapshots = ingest_channel_snapshots(channels, chart, landed, tracking=tracking)
-    table = ChannelCurrentTable(spark, table_root or fresh_work_dir(spark, "channel_current"))
-    return merge_channel_current(table, channels, snapshots, days, start)
+    table = channel_current_table(spark, table_root or fresh_work_dir(spark, "channel_current"))
+    table.create(latest_channel_snapshot(channels, start))
+    merge_channel_current(table, ingest_channel_snapshots(channels, chart, landed))
+    return table.read()

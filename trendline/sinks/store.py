@@ -1,24 +1,27 @@
-"""A folder of Parquet tables, each partitioned by one day column.
-
-Appends add files; ``replace_day`` rewrites only the day partitions present
-in the batch (dynamic partition overwrite), so a rerun of a day replaces it
-instead of duplicating it. Writes go through Spark's commit protocol, so a
-lost executor's task is retried without leaving partial files behind.
+"""A folder of Parquet tables, each partitioned by a day column and by the origin
+of its rows.
+
+The rows that a load derives from landed responses lie in partitions of their own,
+beside those that were appended in other ways. Repeating the load of a day thus
+overwrites only what loads wrote for that day, and every other row stays. Writes go
+through Spark's commit protocol, so a lost executor's task is retried without
+leaving partial files behind, and a write that was stopped can simply run again.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendline.session import path_exists, temporary_table
 from trendline.sources.tables import table_path
 
 APPEND = "append"
 REPLACE_DAY = "replace_day"
+APPENDED, LOADED = "appended", "loaded"  # origins of rows
 
 
 class SnapshotStore:
@@ -33,116 +36,105 @@ class SnapshotStore:
         """Where the reports look for the table too, so they can run over a store."""
         return table_path(self.root, name)
 
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def ensure(self, name: str, schema: T.StructType, day: str) -> None:
         """Create the table with its fixed schema if it does not exist."""
         self._schemas[name] = (schema, day)
-        if not self.exists(name):
+        if not path_exists(self.spark, self.path(name)):
             empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("ignore").partitionBy(day).parquet(self.path(name))
+            self._writer(empty, name, APPENDED).mode("ignore").parquet(self.path(name))
+
+    def seed(self, name: str, rows: DataFrame, schema: T.StructType, day: str) -> None:
+        """Create a table holding ``rows`` (used to start a store from an export)."""
+        self._schemas[name] = (schema, day)
+        self._writer(rows.select(*schema.fieldNames()), name, APPENDED).mode("overwrite").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
+        return self._rows(name).select(*self._schemas[name][0].fieldNames())
+
+    def loaded(self, name: str, days: Sequence) -> DataFrame:
+        """What the latest load of each of ``days`` wrote."""
         schema, day = self._schemas[name]
-        df = self.spark.read.schema(schema).parquet(self.path(name))
-        return df.select(*schema.fieldNames())
+        return self._rows(name).where((F.col("origin") == LOADED) & F.col(day).isin(list(days))).select(*schema.fieldNames())
 
-    def write(self, df: DataFrame, name: str, mode: str = APPEND,
-              cluster_by: Sequence[str] = ()) -> None:
-        """Append rows, or replace the day partitions the batch touches.
+    def before_loads(self, name: str, first_day) -> DataFrame:
+        """The table without what loads wrote for ``first_day`` and later."""
+        schema, day = self._schemas[name]
+        later = (F.col("origin") == LOADED) & (F.col(day) >= F.lit(first_day))
+        return self._rows(name).where(~later).select(*schema.fieldNames())
 
-        Rows are sorted inside each task by day and ``cluster_by`` so every
-        written file follows the table's declared clustering.
-        """
+    def write(self, df: DataFrame, name: str, mode: str = APPEND, cluster_by: Sequence[str] = ()) -> None:
+        """Append rows, or make them the whole content of the days they touch."""
         schema, day = self._schemas[name]
-        out = df.select(*schema.fieldNames())
-        if cluster_by:
-            out = out.sortWithinPartitions(day, *cluster_by)
-        writer = out.write.partitionBy(day)
+        rows = df.select(*schema.fieldNames())
         if mode == APPEND:
-            writer.mode("append").parquet(self.path(name))
+            self._writer(rows, name, APPENDED, cluster_by).mode("append").parquet(self.path(name))
         elif mode == REPLACE_DAY:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+            days = [r[0] for r in rows.select(day).distinct().collect()]
+            self._overwrite(rows, name, APPENDED, cluster_by)
+            self._empty(name, [part for part in self._parts(name, days) if part[1] != APPENDED])
         else:
             raise ValueError(f"unknown write mode {mode!r}")
 
-    def replace_days(self, rows: DataFrame, name: str, days: Sequence,
-                     cluster_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of ``days``, also of days without a row."""
-        _, day = self._schemas[name]
-        self.write(rows, name, REPLACE_DAY, cluster_by)
-        filled = {r[0] for r in rows.select(day).distinct().collect()}
-        stored = {r[0] for r in self.read(name).where(F.col(day).isin(list(days))).select(day).distinct().collect()}
-        for emptied in stored & set(days) - filled:
-            schema = T.StructType([f for f in self._schemas[name][0].fields if f.name != day])
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path(name)}/{day}={emptied}")
-
-    def load_days(self, rows: DataFrame, name: str, days: Sequence,
-                  cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Write a load's rows for ``days`` so that the table holds its earlier
-        rows plus exactly the rows of the latest load of each day; return them.
-
-        Before the first load of a day, a side table keeps the rows that the
-        day already had, with one marker row. Every load then writes those rows
-        and its own. Each step gives the same result when it is repeated, so a
-        load that was stopped anywhere can simply run again.
-        """
-        schema, day = self._schemas[name]
-        names = schema.fieldNames()
-        new = self.stage(rows.select(*names).where(F.col(day).isin(list(days))), f"{name}-new", schema, day)
-        earlier, earlier_schema = self._earlier(name)
-        kept = {r[0] for r in self.read(earlier).where("_marker").select(day).distinct().collect()}
-        first = [d for d in days if d not in kept]
-        if first:
-            markers = self.spark.createDataFrame([(d,) for d in first], f"{day} date").select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != day],
-                F.col(day), F.lit(True).alias("_marker"))
-            had = self.read(name).where(F.col(day).isin(first)).withColumn("_marker", F.lit(False))
-            self.write(had.unionByName(markers.select(*earlier_schema.fieldNames())), earlier, REPLACE_DAY)
-        before = self.read(earlier).where(~F.col("_marker") & F.col(day).isin(list(days))).select(*names)
-        self.replace_days(before.unionByName(new), name, days, cluster_by)
-        return new
-
-    def without_loads(self, name: str, days: Sequence) -> DataFrame:
-        """The table as it was before any load of ``days``."""
+    def load(self, rows: DataFrame, name: str, days: Sequence, cluster_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` all that loads have written for ``days``, also for days
+        without a row; appended rows of those days stay."""
         schema, day = self._schemas[name]
-        earlier = self.read(self._earlier(name)[0]).where(F.col(day).isin(list(days)))
-        loaded = [r[0] for r in earlier.where("_marker").select(day).distinct().collect()]
-        others = self.read(name).where(~F.col(day).isin(loaded)) if loaded else self.read(name)
-        return others.unionByName(earlier.where(~F.col("_marker")).select(*schema.fieldNames()))
+        seen = Observation()
+        of_days = rows.select(*schema.fieldNames()).where(F.col(day).isin(list(days))).observe(
+            seen, *[F.count_if(F.col(day) == F.lit(d)).alias(str(d)) for d in days])
+        self._overwrite(of_days, name, LOADED, cluster_by)
+        filled = seen.get
+        self._empty(name, [part for part in self._parts(name, days) if part[1] == LOADED and not filled.get(str(part[0]))])
+
+    def replace_days(self, rows: DataFrame, name: str, days: Sequence) -> None:
+        """Make ``rows`` the whole content of ``days``, also of days without a row."""
+        self.load(rows, name, days)
+        self._empty(name, [part for part in self._parts(name, days) if part[1] != LOADED])
 
-    def stage(self, df: DataFrame, label: str, schema: T.StructType | None = None,
-              day: str | None = None) -> DataFrame:
-        """Write ``df`` to a fresh folder under the store and read it back.
+    def remove(self, name: str, key: str, gone: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+        """Delete every row whose ``key`` is in ``gone``; rewrites only the
+        partitions that hold such rows.
 
-        The result no longer depends on the tables it came from, so those
-        tables can be overwritten afterwards; it also cuts long lineage.
+        Returns ``day``, ``rows_before`` and ``rows_removed`` for every day that had rows.
         """
-        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("overwrite")
-        if day:
-            writer = writer.partitionBy(day)
-        writer.parquet(path)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        back = reader.parquet(path)
-        return back.select(*schema.fieldNames()) if schema is not None else back
-
-    def _earlier(self, name: str) -> tuple[str, T.StructType]:
         schema, day = self._schemas[name]
-        earlier = f"_earlier_{name}"
-        earlier_schema = T.StructType(schema.fields + [T.StructField("_marker", T.BooleanType())])
-        self.ensure(earlier, earlier_schema, day)
-        return earlier, earlier_schema
+        keys = gone.select(key).distinct().withColumn("_gone", F.lit(True))
+        found = (self._rows(name).select(key, day, "origin").join(keys, key, "left").groupBy(day, "origin")
+                 .agg(F.count("*").alias("before"), F.count("_gone").alias("removed")).collect())  # one row for each partition
+        touched = [(r[day], r["origin"]) for r in found if r["removed"]]
+        for origin in {o for _, o in touched}:
+            days = [d for d, o in touched if o == origin]
+            rest = self._rows(name).where((F.col("origin") == origin) & F.col(day).isin(days)).join(keys, key, "left_anti")
+            with temporary_table(rest.select(*schema.fieldNames()), f"{name}-kept") as kept:
+                self._overwrite(kept, name, origin, cluster_by)
+        self._empty(name, [(r[day], r["origin"]) for r in found if r["removed"] == r["before"]])
+        return (self.spark.createDataFrame([(r[day], r["before"], r["removed"]) for r in found], "day date, before long, removed long")
+                .groupBy("day").agg(F.sum("before").alias("rows_before"), F.sum("removed").alias("rows_removed")))
+
+    def _rows(self, name: str) -> DataFrame:
+        schema, _ = self._schemas[name]
+        return self.spark.read.schema(T.StructType([*schema.fields, T.StructField("origin", T.StringType())])).parquet(self.path(name))
+
+    def _writer(self, rows: DataFrame, name: str, origin: str, cluster_by: Sequence[str] = ()):
+        """Rows sorted inside each task, so that every file follows the table's declared clustering."""
+        _, day = self._schemas[name]
+        out = rows.sortWithinPartitions(day, *cluster_by) if cluster_by else rows
+        return out.withColumn("origin", F.lit(origin)).write.partitionBy(day, "origin")
 
-    def seed(self, name: str, rows: DataFrame, schema: T.StructType, day: str) -> None:
-        """Create a table holding ``rows`` (used to start a store from an export)."""
-        self._schemas[name] = (schema, day)
-        rows.select(*schema.fieldNames()).write.mode("overwrite").partitionBy(day) \
-            .parquet(self.path(name))
+    def _overwrite(self, rows: DataFrame, name: str, origin: str, cluster_by: Sequence[str] = ()) -> None:
+        (self._writer(rows, name, origin, cluster_by).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+
+    def _parts(self, name: str, days: Sequence) -> list[tuple]:
+        """Day and origin of the partitions that hold rows of ``days``."""
+        _, day = self._schemas[name]
+        return [tuple(r) for r in self._rows(name).where(F.col(day).isin(list(days))).select(day, "origin").distinct().collect()]
+
+    def _empty(self, name: str, parts: Iterable[tuple]) -> None:
+        schema, day = self._schemas[name]
+        without_day = T.StructType([f for f in schema.fields if f.name != day])
+        for d, origin in parts:
+            self.spark.createDataFrame([], without_day).write.mode("overwrite").parquet(f"{self.path(name)}/{day}={d}/origin={origin}")
 
 
 def clustered_rewrite(source: DataFrame, target: str, day: str, cluster_by: Sequence[str],

@@ -11,6 +11,10 @@ CHART_RESPONSES = "chart_responses"
 CHANNEL_RESPONSES = "channel_responses"
 POST_RECEIPTS = "post_receipts"
 UPLOAD_RECEIPTS = "upload_receipts"
+CATEGORY_RESPONSES = "category_responses"
+
+# Partition columns by which writers lay tables out; they aren't part of a row.
+LAYOUT_COLUMNS = ("origin", "bucket")
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,7 +23,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(root, name)).drop(*LAYOUT_COLUMNS)
 
 
 def videos(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +52,7 @@ def post_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_receipts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, UPLOAD_RECEIPTS)
+
+
+def category_responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, CATEGORY_RESPONSES)
