@@ -26,8 +26,10 @@ def _groups(texts, words, percent):
     return [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
-@pytest.mark.parametrize("words,percent", [(4, 85), (5, 80), (1, 60)])
-def test_groups_equal_all_pairs(spark, documents, prose, words, percent):
+@pytest.mark.parametrize("words,percent,members", [(4, 85, 4096), (5, 80, 4096), (1, 60, 4096), (4, 85, 2), (1, 60, 5)])
+def test_groups_equal_all_pairs(spark, documents, prose, monkeypatch, words, percent, members):
+    monkeypatch.setattr(ngram_join, "MEMBERS", members)  # a few members make a list long enough to be split
+    monkeypatch.setattr(ngram_join, "SAMPLED", 64 if members == 4096 else 1)
     rng = random.Random(words)
     texts = [None, "", "One", "one", "one two"]
     for size in (6, 12, 30, 90, 300):

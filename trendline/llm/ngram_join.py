@@ -40,7 +40,9 @@ REPEATED = 3  # times an n-gram occurs in a batch before it counts as frequent
 PAIR_COST = 4  # cost of comparing two sets, in index entries
 LARGEST = 4096  # sets from this size on are always large
 SKETCH = 8  # 64-bit words in the sketch of a set
-SPREAD = 12  # log2 of the count from which an inverted list is split
+MEMBERS = 4096  # of an inverted list that one task compares; longer lists are split
+SAMPLED = 64  # one set in so many is looked at to find the long lists
+LONGEST = 100_000  # long lists that are split at most; all others are shorter than these
 
 
 @dataclass(frozen=True)
@@ -229,17 +231,17 @@ def grouped_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # One member per class, spread over parts where a list is very long.
     lists = (index.where(F.size("keys") > 0).dropDuplicates(["set_id"])
-             .select("set_id", F.col("n_shingles").cast("int").alias("n"), "common", F.explode("keys").alias("key")))
-    level = F.shiftrightunsigned("key", 58)
-    parts = F.when(level > SPREAD, F.pmod(F.xxhash64("set_id"), F.pow(F.lit(2), level - SPREAD).cast("long"))).otherwise(0)
+             .select("set_id", F.col("n_shingles").cast("int").alias("n"), "common", F.explode("keys").alias("key"))
+             .join(F.broadcast(staged(long_lists(index), "ngram-long-lists")), "key", "left").fillna(1, ["parts"]))
+    split = F.col("parts") > 1
     first = [F.desc("common"), "set_id"]
     near = Window.partitionBy("key", "part").orderBy(*first)
-    shared = staged(lists.withColumn("part", parts)
+    shared = staged(lists.withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
                     .withColumn("centre", F.first(F.struct("set_id", "n")).over(near))
                     .withColumn("next", F.lead("set_id").over(near))
-                    .where((F.col("set_id") != F.col("centre.set_id")) | F.col("next").isNotNull() | (F.col("part") > 0) | (level > SPREAD))
-                    .select("key", "set_id", "n", "common", "centre"), "ngram-lists")
-    centres = shared.where((F.col("set_id") == F.col("centre.set_id")) & (level > SPREAD)).withColumn(
+                    .where((F.col("set_id") != F.col("centre.set_id")) | F.col("next").isNotNull() | split)
+                    .select("key", "set_id", "n", "common", "centre", "part", "parts"), "ngram-lists")
+    centres = shared.where((F.col("set_id") == F.col("centre.set_id")) & split).withColumn(
         "centre", F.first(F.struct("set_id", "n")).over(Window.partitionBy("key").orderBy(*first)))
     fits = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
     often = Window.partitionBy("a").orderBy(F.desc("lists"), "b")
@@ -262,13 +264,15 @@ def grouped_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     labels = connected(links)
 
     # Lists whose members are still in different groups: compare across groups.
-    grouped = shared.select("key", "set_id", "n").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
+    grouped = shared.select("key", "set_id", "n", "part", "parts").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("label", F.coalesce("label", "set_id"))
     mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     sketches = index.where(F.size("keys") > 0).select("set_id", "bits").dropDuplicates(["set_id"])
     left = staged(grouped.join(mixed.select("key"), "key", "left_semi").join(sketches, "set_id"), "ngram-mixed")
-    right = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "label", "bits")])
-    across = (left.join(right, "key").where((F.col("label") < F.col("label_b")) & fits(F.col("n"), F.col("n_b"))
+    # Each part of a long list meets the whole list in a task of its own.
+    right = left.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                        *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "label", "bits")])
+    across = (left.join(right, ["key", "part"]).where((F.col("label") < F.col("label_b")) & fits(F.col("n"), F.col("n_b"))
                                             & rule.may_link(("bits", "bits_b"), ("n", "n_b")))
               .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
               .distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
@@ -281,6 +285,17 @@ def grouped_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         "doc_id", "row_key", "n_shingles", F.coalesce("label", "set_id").alias("label"))
 
 
+def long_lists(index: DataFrame) -> DataFrame:
+    """``(key, parts)`` of the keys with the longest inverted lists.
+
+    The parts only decide which tasks compare the members of a list, never the
+    result, so a sample is enough to find them.
+    """
+    drawn = index.where(F.pmod(F.xxhash64("set_id"), F.lit(SAMPLED)) == 0).dropDuplicates(["set_id"])
+    return (drawn.select(F.explode("keys").alias("key")).groupBy("key").agg((F.count("*") * SAMPLED).alias("n")).where(F.col("n") > MEMBERS)
+            .orderBy(F.desc("n"), "key").limit(LONGEST).select("key", F.ceil(F.col("n") / MEMBERS).cast("int").alias("parts")))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
