@@ -15,6 +15,7 @@ from trendline.plans import (categories, channels, daily, dashboards, growth, in
                              rendering, steps, trends, videos)
 from trendline.sinks import categories as dimension, ingest as loads, jobs, landing, named, schedule
 from trendline.sources import categories as lists
+from trendline.streaming import milestones
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -73,6 +74,7 @@ QUERIES: dict[str, Job] = {
     "category_engagement_weekly": dashboards.category_engagement_weekly_job,
     "approx_weekly_reach": dashboards.approx_weekly_reach_job,
     "approx_view_quantiles": dashboards.approx_view_quantiles_job,
+    "channel_milestones": milestones.channel_milestones_job,
     # Quality
     "duplicate_snapshot_report": quality.duplicate_snapshot_report_job,
     "orphan_chart_channels": quality.orphan_chart_channels_job,

@@ -26,6 +26,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name)).drop(*LAYOUT_COLUMNS)
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table as a stream of its rows, present and future.
+
+    A pattern in place of the plain path lets the table be a single file too; its
+    partition columns are then found by the folder above it.
+    """
+    schema = spark.read.parquet(table_path(root, name)).schema
+    return (spark.readStream.schema(schema).option("basePath", root)
+            .parquet(table_path(root, f"{{{name}}}")).drop(*LAYOUT_COLUMNS))
+
+
 def videos(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, VIDEOS)
 
