@@ -51,6 +51,16 @@ def test_groups_of_odd_rows(odd_rows):
     assert ngram_join.similar_groups(odd_rows.limit(0)).count() == 0
 
 
+def test_only_texts_that_may_link_are_moved(documents, prose, monkeypatch):
+    moved, verify = [], ngram_join.linked
+    monkeypatch.setattr(ngram_join, "linked", lambda pairs, texts, rule: moved.append(texts.count()) or verify(pairs, texts, rule))
+    halves = [f"{half} {prose(60)}" for half in (prose(60) for _ in range(10)) for _ in range(2)]
+    near = prose(100)
+    got = ngram_join.similar_groups(documents([*halves, near, f"{near} end"])).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == [*range(20), 20, 20]
+    assert max(moved) == 2
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     got = {r.node: r.label for r in components.connected(links).collect()}

@@ -10,9 +10,9 @@ them is the size at which the two costs, counted over the corpus, are lowest.
 Groups of copies don't turn into all their pairs. Equal sets are one class. Each
 inverted list first links its members to one centre, and a set meets the centre
 it shares most lists with before the others. Only members of a list that are in
-different groups after that are compared with each other, and only where the
-sketches of their sets allow a link. Every candidate is verified on the whole
-sets, so the groups are those of the full join.
+different groups after that are compared with each other. Candidates are left out
+where the sketches of their sets rule out a link, before any text is moved; every
+other one is verified on the whole sets, so the groups are those of the full join.
 
 Defined results: a NULL, empty or wordless text has an empty set and is alone;
 rows that repeat an id are separate members of one component; a NULL id never
@@ -21,7 +21,8 @@ names a component unless all its members have none.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,7 @@ from trendline.llm import textscan
 from trendline.llm.components import connected
 from trendline.llm.sampling import read_corpus
 from trendline.llm.staging import staged
+from trendline.session import temporary_table
 
 SUBSET = 2  # n-grams in an enumerated subset
 FREQUENT = 200_000  # most frequent n-grams whose order is taken from counts
@@ -177,20 +179,6 @@ def _index(rule: Rule, order: Order):
     return run
 
 
-def _classes(rule: Rule, order: Order):
-    """The class of each text, with the text."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in textscan.chunks(batch):
-                grams, begin = _grams(data, offsets, rule.words)
-                grams = order(grams)
-                own = [np.unique(grams[b:e]) for b, e in zip(begin[:-1], begin[1:])]
-                ids = [int(textscan.mix(x + np.uint64(len(x))).sum(dtype=np.uint64)) for x in own]
-                yield pa.record_batch({"set_id": pa.array(np.array(ids, np.uint64).view(np.int64)),
-                                       "text": part.column("text")})
-    return run
-
-
 def _verify(rule: Rule):
     """Keep the pairs whose whole sets meet the rule."""
     def sets(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
@@ -223,61 +211,75 @@ def row_key() -> Column:
 def grouped_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, row_key, n_shingles, label)`` for every row of ``docs``; rows
     with shingles are of one group if their labels are equal."""
-    rule = Rule(words, percent)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key().alias("row_key"))
+    with ExitStack() as tables:  # what the groups are found with goes as soon as they are written
+        return staged(_groups(texts, Rule(words, percent), lambda df, label: tables.enter_context(temporary_table(df, label))),
+                      "ngram-groups")
+
+
+def texts_of(sets: DataFrame, index: DataFrame, texts: DataFrame, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``(set_id, text)`` with the text of one row for each of ``sets``."""
+    rows = kept(index.join(sets, "set_id", "left_semi").groupBy("set_id").agg(F.min("row_key").alias("row_key")), "ngram-rows")
+    return kept(texts.select("row_key", "text").join(rows, "row_key").select("set_id", "text").dropDuplicates(["set_id"]), "ngram-texts")
+
+
+def _groups(texts: DataFrame, rule: Rule, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The result of ``grouped_rows``; ``kept`` writes a table that is needed until it is written."""
     order = corpus_order(texts.select("text"), rule)
-    index = staged(texts.mapInArrow(
+    index = kept(texts.mapInArrow(
         _index(rule, order), "doc_id long, row_key long, set_id long, n_shingles long, common float, keys array<long>, bits array<long>"), "ngram-index")
 
     # One member per class, spread over parts where a list is very long.
     lists = (index.where(F.size("keys") > 0).dropDuplicates(["set_id"])
              .select("set_id", F.col("n_shingles").cast("int").alias("n"), "common", F.explode("keys").alias("key"))
-             .join(F.broadcast(staged(long_lists(index), "ngram-long-lists")), "key", "left").fillna(1, ["parts"]))
+             .join(F.broadcast(kept(long_lists(index), "ngram-long-lists")), "key", "left").fillna(1, ["parts"]))
     split = F.col("parts") > 1
     first = [F.desc("common"), "set_id"]
     near = Window.partitionBy("key", "part").orderBy(*first)
-    shared = staged(lists.withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-                    .withColumn("centre", F.first(F.struct("set_id", "n")).over(near))
-                    .withColumn("next", F.lead("set_id").over(near))
-                    .where((F.col("set_id") != F.col("centre.set_id")) | F.col("next").isNotNull() | split)
-                    .select("key", "set_id", "n", "common", "centre", "part", "parts"), "ngram-lists")
+    shared = kept(lists.withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+                  .withColumn("centre", F.first(F.struct("set_id", "n")).over(near))
+                  .withColumn("next", F.lead("set_id").over(near))
+                  .where((F.col("set_id") != F.col("centre.set_id")) | F.col("next").isNotNull() | split)
+                  .select("key", "set_id", "n", "common", "centre", "part", "parts"), "ngram-lists")
     centres = shared.where((F.col("set_id") == F.col("centre.set_id")) & split).withColumn(
         "centre", F.first(F.struct("set_id", "n")).over(Window.partitionBy("key").orderBy(*first)))
-    fits = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
+    fits = lambda n, m: 100 * F.least(n, m) >= rule.percent * F.greatest(n, m)
     often = Window.partitionBy("a").orderBy(F.desc("lists"), "b")
-    pairs = staged(shared.unionByName(centres)
-                   .where((F.col("set_id") != F.col("centre.set_id")) & fits(F.col("n"), F.col("centre.n")))
-                   .groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).agg(F.count("*").alias("lists"))
-                   .withColumn("closest", F.row_number().over(often) == 1), "ngram-pairs")
-
-    wanted = shared.select("set_id").distinct()
-    held = staged(texts.select("text").mapInArrow(_classes(rule, order), "set_id long, text string")
-                  .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram-texts")
+    sketches = index.where(F.size("keys") > 0).select("set_id", "bits").dropDuplicates(["set_id"])
+    bits = lambda end: sketches.select(F.col("set_id").alias(end), F.col("bits").alias(f"bits_{end}"))
+    pairs = kept(shared.unionByName(centres)
+                 .where((F.col("set_id") != F.col("centre.set_id")) & fits(F.col("n"), F.col("centre.n")))
+                 .groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b"))
+                 .agg(F.count("*").alias("lists"), F.first("n").alias("n_a"), F.first("centre.n").alias("n_b"))
+                 .join(bits("a"), "a").join(bits("b"), "b").where(rule.may_link(("bits_a", "bits_b"), ("n_a", "n_b")))
+                 .select("a", "b", (F.row_number().over(often) == 1).alias("closest")), "ngram-pairs")
+
+    ends = lambda links: links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    held = texts_of(ends(pairs), index, texts, kept)
     # Each set first meets the centre it shares most lists with; its other
     # centres can only add something where that left the two apart.
-    links = staged(linked(pairs.where("closest"), held, rule), "ngram-links")
+    links = kept(linked(pairs.where("closest"), held, rule), "ngram-links")
     labels = connected(links)
     label = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
     apart = (pairs.where("NOT closest").join(label("a"), "a", "left").join(label("b"), "b", "left")
              .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
-    links = links.unionByName(staged(linked(apart, held, rule), "ngram-links"))
+    links = links.unionByName(kept(linked(apart, held, rule), "ngram-links"))
     labels = connected(links)
 
     # Lists whose members are still in different groups: compare across groups.
     grouped = shared.select("key", "set_id", "n", "part", "parts").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("label", F.coalesce("label", "set_id"))
     mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    sketches = index.where(F.size("keys") > 0).select("set_id", "bits").dropDuplicates(["set_id"])
-    left = staged(grouped.join(mixed.select("key"), "key", "left_semi").join(sketches, "set_id"), "ngram-mixed")
+    left = kept(grouped.join(mixed.select("key"), "key", "left_semi").join(sketches, "set_id"), "ngram-mixed")
     # Each part of a long list meets the whole list in a task of its own.
     right = left.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                         *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "label", "bits")])
-    across = (left.join(right, ["key", "part"]).where((F.col("label") < F.col("label_b")) & fits(F.col("n"), F.col("n_b"))
-                                            & rule.may_link(("bits", "bits_b"), ("n", "n_b")))
-              .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
-              .distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = staged(linked(across, held, rule), "ngram-links")
-    if not more.isEmpty():
+    across = kept(left.join(right, ["key", "part"])
+                  .where((F.col("label") < F.col("label_b")) & fits(F.col("n"), F.col("n_b")) & rule.may_link(("bits", "bits_b"), ("n", "n_b")))
+                  .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b")).distinct()
+                  .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "ngram-across")
+    if not across.isEmpty():
+        more = kept(linked(across, texts_of(ends(across), index, texts, kept), rule), "ngram-links")
         labels = connected(links.unionByName(more))
 
     return index.select("doc_id", "row_key", "set_id", "n_shingles").join(
