@@ -61,6 +61,24 @@ def test_only_texts_that_may_link_are_moved(documents, prose, monkeypatch):
     assert max(moved) == 2
 
 
+def test_long_texts_that_cannot_link_are_not_moved(documents, prose, monkeypatch):
+    moved, verify = [], ngram_join.linked
+    monkeypatch.setattr(ngram_join, "linked", lambda pairs, texts, rule: moved.append(texts.count()) or verify(pairs, texts, rule))
+    halves = [f"{half} {prose(2500)}" for half in (prose(2500) for _ in range(3)) for _ in range(2)]
+    near = prose(5000)
+    got = ngram_join.similar_groups(documents([*halves, near, f"{near} {prose(900)}"])).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == [*range(6), 6, 6]
+    assert max(moved) == 2
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows = spark.range(100_000).withColumn("more", F.lit("x"))
+    got = ngram_join.narrowed(rows, spark.range(0, 100_000, 100))
+    assert got.columns == rows.columns
+    assert got.where("id % 100 = 0").count() == 1000
+    assert got.count() < 1100
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     got = {r.node: r.label for r in components.connected(links).collect()}

@@ -41,7 +41,8 @@ FREQUENT = 200_000  # most frequent n-grams whose order is taken from counts
 REPEATED = 3  # times an n-gram occurs in a batch before it counts as frequent
 PAIR_COST = 4  # cost of comparing two sets, in index entries
 LARGEST = 4096  # sets from this size on are always large
-SKETCH = 8  # 64-bit words in the sketch of a set
+SKETCH = 8  # 64-bit words in the short sketch of a set
+SLOTS = 1 << 24  # bits of the filter that keeps rows without a partner from being moved
 MEMBERS = 4096  # of an inverted list that one task compares; longer lists are split
 SAMPLED = 64  # one set in so many is looked at to find the long lists
 LONGEST = 100_000  # long lists that are split at most; all others are shorter than these
@@ -68,7 +69,11 @@ class Rule:
     def may_link(self, bits: tuple[str, str], sizes: tuple[str, str]) -> Column:
         """False only for sets whose sketches differ in more bits than linked sets have n-grams apart."""
         differ = sum((F.bit_count(F.get(bits[0], F.lit(i)).bitwiseXOR(F.get(bits[1], F.lit(i)))) for i in range(SKETCH)), F.lit(0))
-        return differ * (100 + self.percent) <= (F.col(sizes[0]) + F.col(sizes[1])) * (100 - self.percent)
+        return self.near(differ, F.col(sizes[0]) + F.col(sizes[1]))
+
+    def near(self, differ, sizes):
+        """Whether sets of ``sizes`` n-grams together may link with ``differ`` of them in only one."""
+        return differ * (100 + self.percent) <= sizes * (100 - self.percent)
 
 
 @dataclass
@@ -122,11 +127,11 @@ def corpus_order(texts: DataFrame, rule: Rule) -> Order:
     """
     counts = staged(texts.mapInArrow(_profile(rule), "kind int, key long, n long")
                     .groupBy("kind", "key").agg(F.sum("n").alias("n")), "ngram-counts")
-    top = counts.where("kind = 0").orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
+    top = counts.where("kind = 0").orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow().to_pandas()
     keys = top["key"].to_numpy(np.int64).view(np.uint64)
     by_key = np.argsort(keys)
     levels = np.log2(np.maximum(top["n"].to_numpy(np.float64), 1)).astype(np.uint64)
-    rest = counts.where("kind > 0").toPandas()
+    rest = counts.where("kind > 0").toArrow().to_pandas()
     total = dict(rest[rest["kind"] == 2][["key", "n"]].itertuples(index=False))
     length = total.get(0, 1) / max(total.get(1, 1), 1)  # of an inverted list, on average
     number = np.zeros(LARGEST + 1)
@@ -141,12 +146,27 @@ def corpus_order(texts: DataFrame, rule: Rule) -> Order:
     return Order(keys[by_key], levels[by_key], int(np.argmin(cost[:-1])))
 
 
-def sketch(grams: np.ndarray) -> np.ndarray:
+def sketch(grams: np.ndarray, words: int = SKETCH) -> np.ndarray:
     """Parity of the number of distinct n-grams that fall on each bit."""
-    odd = np.bincount((grams % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    odd = np.bincount((grams % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(grams: np.ndarray) -> np.ndarray:
+    """A sketch with at least a bit for each n-gram; empty where the short one has as many."""
+    words = SKETCH
+    while 64 * words < len(grams):
+        words *= 2
+    return sketch(grams, words) if words > SKETCH else np.zeros(0, np.int64)
+
+
+def distance(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits in which two sketches differ, in the width of the shorter."""
+    words = min(len(a), len(b))
+    folded = [np.bitwise_xor.reduce(x.reshape(-1, words)) for x in (a, b)]
+    return int(np.bitwise_count((folded[0] ^ folded[1]).view(np.uint64)).sum())
+
+
 def _index(rule: Rule, order: Order):
     """For each text its set's class and size, and the keys it is found by."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +174,7 @@ def _index(rule: Rule, order: Order):
             for part, data, offsets in textscan.chunks(batch):
                 grams, begin = _grams(data, offsets, rule.words)
                 grams = order(grams)
-                classes, sizes, common, keys, bits = [], [], [], [], []
+                classes, sizes, common, keys, bits, more = [], [], [], [], [], []
                 for b, e in zip(begin[:-1], begin[1:]):
                     own = np.unique(grams[b:e])
                     n = len(own)
@@ -170,12 +190,26 @@ def _index(rule: Rule, order: Order):
                     common.append(float((own >> np.uint64(58) > 0).mean()) if n else 0.0)
                     keys.append(np.concatenate(found) if found else own[:0])
                     bits.append(sketch(own))
+                    more.append(long_sketch(own))
                 ends = np.cumsum([0, *map(len, keys)])
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "row_key": part.column("row_key"), "set_id": pa.array(np.array(classes, np.uint64).view(np.int64)),
                     "n_shingles": pa.array(np.array(sizes, np.int64)), "common": pa.array(np.array(common, np.float32)),
                     "keys": textscan.lists(np.concatenate(keys).view(np.int64), ends),
-                    "bits": textscan.lists(np.concatenate(bits), np.arange(len(bits) + 1) * SKETCH)})
+                    "bits": textscan.lists(np.concatenate(bits), np.arange(len(bits) + 1) * SKETCH),
+                    "more_bits": textscan.lists(np.concatenate(more), np.cumsum([0, *map(len, more)]))})
+    return run
+
+
+def _compare(rule: Rule, columns: list[str]):
+    """Keep the pairs whose long sketches, where both have one, don't rule out a link."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, a, b in zip(*(batch.column(c) for c in ("n_a", "n_b", "more_a", "more_b"))):
+                keep.append(not (a.is_valid and b.is_valid) or
+                            rule.near(distance(a.values.to_numpy(), b.values.to_numpy()), n.as_py() + m.as_py()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -217,17 +251,44 @@ def grouped_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                       "ngram-groups")
 
 
+def ends(pairs: DataFrame) -> DataFrame:
+    """``set_id`` of every set in ``pairs``."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without nearly all those that have no partner in ``keys``, a
+    table of one of their columns.
+
+    A Bloom filter of bounded size goes to the rows, so a join with ``keys``
+    doesn't shuffle all of them for the few that it keeps.
+    """
+    slot = F.pmod(F.xxhash64(keys.columns[0]), F.lit(SLOTS))
+    taken = (keys.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(_slot % 64 AS INT))")).alias("_taken")))
+    return (rows.withColumn("_slot", slot).withColumn("_word", F.shiftright("_slot", 6)).join(F.broadcast(taken), "_word")
+            .where(F.getbit("_taken", (F.col("_slot") % 64).cast("int")) == 1).select(*rows.columns))
+
+
+def possible(pairs: DataFrame, index: DataFrame, rule: Rule) -> DataFrame:
+    """The ``pairs`` that the long sketches of their sets leave open."""
+    sets = narrowed(index.where(F.size("more_bits") > 0).select("set_id", "n_shingles", "more_bits"), ends(pairs)).dropDuplicates(["set_id"])
+    end = lambda name: sets.toDF(name, f"n_{name}", f"more_{name}")
+    return pairs.join(end("a"), "a", "left").join(end("b"), "b", "left").mapInArrow(_compare(rule, pairs.columns), pairs.schema)
+
+
 def texts_of(sets: DataFrame, index: DataFrame, texts: DataFrame, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``(set_id, text)`` with the text of one row for each of ``sets``."""
     rows = kept(index.join(sets, "set_id", "left_semi").groupBy("set_id").agg(F.min("row_key").alias("row_key")), "ngram-rows")
-    return kept(texts.select("row_key", "text").join(rows, "row_key").select("set_id", "text").dropDuplicates(["set_id"]), "ngram-texts")
+    return kept(narrowed(texts.select("row_key", "text"), rows.select("row_key")).join(rows, "row_key")
+                .dropDuplicates(["row_key", "set_id"]).select("set_id", "text"), "ngram-texts")
 
 
 def _groups(texts: DataFrame, rule: Rule, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The result of ``grouped_rows``; ``kept`` writes a table that is needed until it is written."""
     order = corpus_order(texts.select("text"), rule)
     index = kept(texts.mapInArrow(
-        _index(rule, order), "doc_id long, row_key long, set_id long, n_shingles long, common float, keys array<long>, bits array<long>"), "ngram-index")
+        _index(rule, order), "doc_id long, row_key long, set_id long, n_shingles long, common float, keys array<long>, bits array<long>, more_bits array<long>"), "ngram-index")
 
     # One member per class, spread over parts where a list is very long.
     lists = (index.where(F.size("keys") > 0).dropDuplicates(["set_id"])
@@ -247,23 +308,23 @@ def _groups(texts: DataFrame, rule: Rule, kept: Callable[[DataFrame, str], DataF
     often = Window.partitionBy("a").orderBy(F.desc("lists"), "b")
     sketches = index.where(F.size("keys") > 0).select("set_id", "bits").dropDuplicates(["set_id"])
     bits = lambda end: sketches.select(F.col("set_id").alias(end), F.col("bits").alias(f"bits_{end}"))
-    pairs = kept(shared.unionByName(centres)
+    close = kept(shared.unionByName(centres)
                  .where((F.col("set_id") != F.col("centre.set_id")) & fits(F.col("n"), F.col("centre.n")))
                  .groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b"))
                  .agg(F.count("*").alias("lists"), F.first("n").alias("n_a"), F.first("centre.n").alias("n_b"))
                  .join(bits("a"), "a").join(bits("b"), "b").where(rule.may_link(("bits_a", "bits_b"), ("n_a", "n_b")))
-                 .select("a", "b", (F.row_number().over(often) == 1).alias("closest")), "ngram-pairs")
+                 .select("a", "b", "lists"), "ngram-close")
+    pairs = kept(possible(close, index, rule).select("a", "b", (F.row_number().over(often) == 1).alias("closest")), "ngram-pairs")
 
-    ends = lambda links: links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     held = texts_of(ends(pairs), index, texts, kept)
     # Each set first meets the centre it shares most lists with; its other
     # centres can only add something where that left the two apart.
     links = kept(linked(pairs.where("closest"), held, rule), "ngram-links")
     labels = connected(links)
     label = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
-    apart = (pairs.where("NOT closest").join(label("a"), "a", "left").join(label("b"), "b", "left")
-             .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
-    links = links.unionByName(kept(linked(apart, held, rule), "ngram-links"))
+    apart = kept(pairs.where("NOT closest").join(label("a"), "a", "left").join(label("b"), "b", "left")
+                 .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"), "ngram-apart")
+    links = links.unionByName(kept(linked(apart, narrowed(held, ends(apart)), rule), "ngram-links"))
     labels = connected(links)
 
     # Lists whose members are still in different groups: compare across groups.
@@ -274,10 +335,11 @@ def _groups(texts: DataFrame, rule: Rule, kept: Callable[[DataFrame, str], DataF
     # Each part of a long list meets the whole list in a task of its own.
     right = left.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                         *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "label", "bits")])
-    across = kept(left.join(right, ["key", "part"])
+    close = kept(left.join(right, ["key", "part"])
                   .where((F.col("label") < F.col("label_b")) & fits(F.col("n"), F.col("n_b")) & rule.may_link(("bits", "bits_b"), ("n", "n_b")))
                   .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b")).distinct()
-                  .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "ngram-across")
+                  .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "ngram-close")
+    across = kept(possible(close, index, rule), "ngram-across")
     if not across.isEmpty():
         more = kept(linked(across, texts_of(ends(across), index, texts, kept), rule), "ngram-links")
         labels = connected(links.unionByName(more))
