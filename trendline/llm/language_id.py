@@ -105,14 +105,16 @@ def fit(texts: DataFrame) -> Model:
     least = (found.groupBy("lang", "length", "n").agg(F.count("*").alias("entries"))
              .withColumn("above", F.sum("entries").over(down)).where(F.col("above") <= TABLE_ROWS)
              .groupBy("lang", "length").agg(F.min("n").alias("least")))
-    top = found.join(F.broadcast(least), ["lang", "length"]).where("n >= least").select("lang", "length", "hash", "n").toPandas()
-    languages = sorted(top["lang"].unique())
+    top = found.join(F.broadcast(least), ["lang", "length"]).where("n >= least").select("lang", "length", "hash", "n").toArrow()
+    top = top.to_pandas(strings_to_categorical=True)
+    languages = sorted(top["lang"].cat.categories)
+    top["lang"] = top["lang"].cat.set_categories(languages).cat.codes
     keys, scores = [], []
     for order in range(LONGEST + 1):
         rows = top[top["length"] == order]
         known, at = np.unique(rows["hash"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
         n = np.zeros((len(known), len(languages)))
-        n[at, np.searchsorted(languages, rows["lang"].to_numpy(str)) if len(rows) else []] = rows["n"]
+        n[at, rows["lang"].to_numpy()] = rows["n"]
         share = n / np.maximum(n.sum(axis=0), 1)
         rarest = np.log10(share[share > 0].min()) if len(rows) else 0
         keys.append(known)
